@@ -19,7 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRING = F.lit(None).cast("string")
+
+def _null_string() -> Column:
+    return F.lit(None).cast("string")
+
 
 # Characters JSON allows as insignificant white space before a value.
 _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
@@ -75,7 +78,7 @@ def scalar_field(v: Column) -> Column:
     k = kind(v)
     return (
         F.when(v.isNull(), F.lit(""))
-        .when(F.is_variant_null(v), STRING)
+        .when(F.is_variant_null(v), _null_string())
         .when(k == "STRING", _as_string(v))
         .when(k == "OBJECT", object_text(v))
         .otherwise(F.to_json(v))
@@ -149,7 +152,7 @@ def original_text(v: Column) -> Column:
         lambda x: (kind(x) == "OBJECT") & F.coalesce(_as_string(x, '$["@lang"]') == "original", F.lit(False)),
     )
     first = F.get(candidates, 0)
-    return F.when(v.isNull() | F.is_variant_null(v), STRING).when(first.isNotNull(), object_text(first)).otherwise(STRING)
+    return F.when(v.isNull() | F.is_variant_null(v), _null_string()).when(first.isNotNull(), object_text(first)).otherwise(_null_string())
 
 
 def first_text(v: Column) -> Column:
