@@ -20,12 +20,13 @@ from quire.sources.tables import read_table
 DOCS = "article_docs"
 
 
-def _docs(spark: SparkSession, root: str) -> DataFrame:
+def store_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The document store rows a job reads: id, keyword and document text."""
     return read_table(spark, root, DOCS).select("doc_id", "keyword", "doc")
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return R.records(_docs(spark, root))
+    return R.records(store_rows(spark, root))
 
 
 def record_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -92,17 +93,17 @@ def complete_records(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every stored row with its parse validity, store id and top-level keys."""
-    return R.scan_flags(_docs(spark, root))
+    return R.scan_flags(store_rows(spark, root))
 
 
 def document_count(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows, distinct documents and distinct readable documents."""
-    return R.document_count(_docs(spark, root))
+    return R.document_count(store_rows(spark, root))
 
 
 def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
     """Articles stored more than once under different ids, with copy and keyword counts."""
-    return R.content_copies(_docs(spark, root))
+    return R.content_copies(store_rows(spark, root))
 
 
 # --------------------------------------------------------------------------
@@ -200,26 +201,26 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 def author_table(spark: SparkSession, root: str) -> DataFrame:
     """Whole author-extraction job; returns the written author table."""
     out = work_dir(spark, "author_table")
-    write_author_table(_docs(spark, root), out)
+    write_author_table(store_rows(spark, root), out)
     return spark.read.parquet(out)
 
 
 def paper_table(spark: SparkSession, root: str) -> DataFrame:
     """Whole paper-extraction job; returns the written paper table."""
     base = work_dir(spark, "paper_table")
-    write_paper_table(_docs(spark, root), f"{base}/papers", f"{base}/paper_authors")
+    write_paper_table(store_rows(spark, root), f"{base}/papers", f"{base}/paper_authors")
     return spark.read.parquet(f"{base}/papers")
 
 
 def records_table(spark: SparkSession, root: str) -> DataFrame:
     """Every readable document as one typed record row; returns the written table."""
     out = work_dir(spark, "records_table")
-    write_records_table(_docs(spark, root), out)
+    write_records_table(store_rows(spark, root), out)
     return read_records(spark, out)
 
 
 def quarantine_documents(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents that are not JSON objects, with the reason; written to its own table."""
     out = work_dir(spark, "records_table")
-    write_records_table(_docs(spark, root), out)
+    write_records_table(store_rows(spark, root), out)
     return read_quarantine(spark, out)
