@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quire.functions import pages as P
 from quire.operators import extract as X
 from quire.operators import harvest as H
+from quire.operators import upsert as U
 from quire.session import work_dir
 from quire.sources.store import append_documents, scan_documents
 from quire.sources.tables import read_table
@@ -204,3 +205,16 @@ def store_keywords(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").cast("bigint").alias("term_id"),
         F.try_variant_get(F.try_parse_json("doc"), "$.item", "string").alias("item"),
     )
+
+
+def upsert_candidates(pages: DataFrame) -> DataFrame:
+    """Harvested records with the counted fetch of their page, for a keyed merge."""
+    recs = H.accepted_records(pages, record=P.RECORD_ID_SCHEMA)
+    return recs.select(*U.KEY, "record_id", "crawl_id", "fetch_id", F.col("page_fetched_at").alias("fetched_at"))
+
+
+def harvest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every harvested record into an empty current table keyed by keyword, page and position."""
+    base = work_dir(spark, "harvest_upsert")
+    U.merge(upsert_candidates(_pages(spark, root)), f"{base}/current", U.staging_path(base, 0))
+    return U.read_current(spark, f"{base}/current")
