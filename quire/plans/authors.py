@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quire.operators import clustering as C
 from quire.operators import extract as X
 from quire.operators import features as FT
+from quire.operators import similarity as S
 from quire.plans import documents
 from quire.session import work_dir
 from quire.sources.tables import read_table
@@ -155,3 +156,39 @@ def author_clusters(spark: SparkSession, root: str) -> DataFrame:
     rows = spark.read.parquet(f"{base}/authors")
     run = cluster_rows(rows, ["doc_id", "author_pos"], f"{base}/run")
     return spark.read.parquet(run.assignments).select("doc_id", "author_pos", "pca_features", "prediction")
+
+
+def feature_rows(rows: DataFrame, key: list[str], out: str, settings: FT.EmbeddingSettings = FT.EmbeddingSettings()) -> DataFrame:
+    """Embed and assemble ``rows`` into 768-value ``features`` (array), written to ``out``."""
+    spark = rows.sparkSession
+    tokens = FT.tokenize(rows.select(*key, *FIELDS)).persist()
+    try:
+        models = FT.fit_word_vectors(tokens, FIELDS, settings)
+        embedded = FT.assemble(FT.embed(tokens, models), [FT.emb_col(f) for f in FIELDS])
+        embedded.select(*key, vector_to_array("features").alias("features")).write.mode("overwrite").parquet(out)
+    finally:
+        tokens.unpersist()
+    return spark.read.parquet(out)
+
+
+def _similarity(spark: SparkSession, root: str) -> DataFrame:
+    base = work_dir(spark, "author_similarity")
+    rows = extracted_rows(spark, root).dropDuplicates(["row_id"])
+    feats = feature_rows(rows, ["row_id"], f"{base}/features")
+    dims = len(FIELDS) * FT.EmbeddingSettings().vector_size
+    edges = S.similarity_edges(feats, "row_id", "features", dims)
+    edges.write.mode("overwrite").parquet(f"{base}/edges")
+    return spark.read.parquet(f"{base}/edges")
+
+
+def author_similarity_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate nearest-neighbour similarity edges between author feature vectors."""
+    return _similarity(spark, root)
+
+
+def pic_author_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Power iteration clustering of author rows into three clusters over their similarity edges."""
+    edges = _similarity(spark, root)
+    assigned = C.pic_assign(edges, k=3, max_iter=20, init="degree")
+    labelled = assigned.select(F.col("id").alias("row_id"), F.col("cluster").alias("_raw"))
+    return C.renumber(labelled, ["row_id"], out="cluster").select("row_id", "cluster")
