@@ -192,3 +192,14 @@ def pic_author_clusters(spark: SparkSession, root: str) -> DataFrame:
     assigned = C.pic_assign(edges, k=3, max_iter=20, init="degree")
     labelled = assigned.select(F.col("id").alias("row_id"), F.col("cluster").alias("_raw"))
     return C.renumber(labelled, ["row_id"], out="cluster").select("row_id", "cluster")
+
+
+def drop_null_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the extracted author table with no NULL in the six fields, repeats kept."""
+    rows = read_table(spark, root, RECORDS).drop("extracted_at")
+    return X.drop_null_rows(rows)
+
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first 20 rows of the extracted author table in row_id order."""
+    return X.preview_rows(drop_null_rows(spark, root), ["row_id"], 20)

@@ -212,3 +212,8 @@ ORDER BY row_id
 LIMIT 20"""
 
 PAPER_TABLE = PAPER_ROWS
+
+# Every embedding as an array of doubles with its first element.
+VECTOR_COLUMNS = """
+SELECT vec_id, embedding::DOUBLE[] AS "values", (embedding::DOUBLE[])[1] AS first
+FROM embeddings"""

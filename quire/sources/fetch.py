@@ -101,6 +101,9 @@ def fetch_pages(
         for pdf in batches:
             out = []
             for url in pdf[url_col]:
+                if not isinstance(url, str) or not url:
+                    out.append((None, None, "no request URL"))
+                    continue
                 try:
                     status, body, error = transport(url)
                 except Exception as err:

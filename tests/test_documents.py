@@ -112,3 +112,14 @@ def test_tricky_documents(spark):
     assert got[5].authors == [""] and got[5].abstract == "A" and got[5].article_title is None
     assert got[6].authors is None and got[6].first_title == ""
     assert got[6].titles == [(None, None), (None, "t")]
+
+
+@pytest.mark.parametrize("name", ["drop_null_rows", "preview_rows"])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_author_table_queries_match_sql(spark, request, name, scale):
+    from quire.plans import authors
+
+    root = request.getfixturevalue(scale)
+    got = spark_rows(getattr(authors, name)(spark, root))
+    want = duck_rows(getattr(S, name.upper()), root, TABLES)
+    assert got == want, diff(got, want)
