@@ -14,6 +14,7 @@ distinct token times ``vector_size`` floats, so ``min_count`` and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,17 +68,26 @@ def check_vocabulary(tokens: DataFrame, fields: list[str] = AUTHOR_FIELDS) -> No
 
 
 def fit_word_vectors(tokens: DataFrame, fields: list[str] = AUTHOR_FIELDS, settings: EmbeddingSettings = EmbeddingSettings()) -> dict[str, Word2VecModel]:
-    """One skip-gram model per field, each trained on that field's token arrays."""
+    """One skip-gram model per field, each trained on that field's token arrays.
+
+    The models are independent, so their fits are submitted together from
+    driver threads and run as concurrent Spark jobs; each fit trains on
+    ``num_partitions`` partitions, so running them one by one would leave
+    most of the cluster idle.  Callers should persist ``tokens`` first.
+    """
     check_vocabulary(tokens, fields)
-    models = {}
-    for f in fields:
+
+    def fit(f: str) -> Word2VecModel:
         w2v = Word2Vec(
             vectorSize=settings.vector_size, minCount=settings.min_count, windowSize=settings.window,
             maxIter=settings.max_iter, stepSize=settings.step_size, seed=settings.seed,
             numPartitions=settings.num_partitions, inputCol=tokens_col(f), outputCol=emb_col(f),
         )
-        models[f] = w2v.fit(tokens.select(tokens_col(f)))
-    return models
+        return w2v.fit(tokens.select(tokens_col(f)))
+
+    with ThreadPoolExecutor(max_workers=len(fields)) as pool:
+        fitted = list(pool.map(fit, fields))
+    return dict(zip(fields, fitted))
 
 
 def vocabulary(models: dict[str, Word2VecModel]) -> DataFrame:

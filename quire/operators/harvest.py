@@ -128,11 +128,17 @@ def harvested_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_one_totals(pages: DataFrame) -> DataFrame:
-    """The hit total of each crawl and keyword, from its counted page-1 body."""
+def page_one_totals(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """The hit total of each crawl and keyword, from its counted page-1 body.
+
+    ``parsed`` may pass the output of :func:`parsed_bodies` already planned
+    for other uses, so a job parses each body once.
+    """
     counted_one = counted_fetches(pages.where(F.col("page") == 1)).select("fetch_id")
-    bodies = pages.where((F.col("page") == 1) & (F.col("status") == 200))
-    totals = parsed_bodies(bodies, record=P.RECORD_ID_SCHEMA).select("fetch_id", "crawl_id", "keyword", "total")
+    if parsed is None:
+        bodies = pages.where((F.col("page") == 1) & (F.col("status") == 200))
+        parsed = parsed_bodies(bodies, record=P.RECORD_ID_SCHEMA)
+    totals = parsed.where(F.col("page") == 1).select("fetch_id", "crawl_id", "keyword", "total")
     return totals.join(counted_one, "fetch_id").where(F.col("total").isNotNull()).select(*GROUP, "total")
 
 
@@ -187,12 +193,13 @@ def coverage(pages: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("fetched_pages"),
         F.count(F.when(F.col("_counted").isNull(), 1)).cast("int").alias("failed_pages"),
     )
-    counts = parsed_bodies(pages).select("fetch_id", F.when(F.col("parsed"), F.size("records")).otherwise(0).alias("_n"))
+    parsed = parsed_bodies(pages, record=P.RECORD_ID_SCHEMA)
+    counts = parsed.select("fetch_id", F.when(F.col("parsed"), F.size("records")).otherwise(0).alias("_n"))
     acc = accepted_pages(pages).join(counts, "fetch_id", "left").groupBy(*GROUP).agg(
         F.count(F.lit(1)).cast("int").alias("accepted_pages"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("records"),
     )
-    totals = page_one_totals(pages)
+    totals = page_one_totals(pages, parsed)
     planned = F.greatest(F.lit(1).cast("bigint"), last_page(F.col("total"), size)).cast("int")
     out = fetched.join(totals, GROUP, "left").join(acc, GROUP, "left").select(
         *GROUP, "total",

@@ -75,7 +75,13 @@ def document_fields(parsed: DataFrame, only_valid: bool = True) -> DataFrame:
 
 
 def one_per_doc(df: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Keep one row per ``key``; the store's repeated rows are exact copies."""
+    """Keep one row per ``key``; the store's repeated rows are exact copies.
+
+    ``dropDuplicates`` on the key (rather than ``distinct`` on all columns)
+    lets Catalyst prune every column a caller does not select before the
+    shuffle, so wide columns such as abstracts are neither computed nor
+    moved unless asked for.
+    """
     return df.dropDuplicates([key])
 
 

@@ -25,7 +25,7 @@ from quire.operators import extract as X
 from quire.operators import features as FT
 from quire.operators import similarity as S
 from quire.plans import documents
-from quire.session import work_dir
+from quire.session import spread, work_dir
 from quire.sources.tables import read_table
 
 FIELDS = X.AUTHOR_FIELDS
@@ -66,7 +66,7 @@ def cluster_rows(
     key; ``<out>/centers`` the mean and size of each cluster over all rows.
     """
     spark = rows.sparkSession
-    tokens = FT.tokenize(rows.select(*key, *FIELDS)).persist()
+    tokens = FT.tokenize(spread(rows.select(*key, *FIELDS))).persist()
     try:
         models = FT.fit_word_vectors(tokens, FIELDS, settings)
         embedded = FT.assemble(FT.embed(tokens, models), [FT.emb_col(f) for f in FIELDS])
@@ -101,7 +101,7 @@ def tokenize_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def token_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Every field's Word2Vec vocabulary with its 128-value vectors."""
-    tokens = FT.tokenize(extracted_rows(spark, root)).persist()
+    tokens = FT.tokenize(spread(extracted_rows(spark, root))).persist()
     try:
         vocab = FT.vocabulary(FT.fit_word_vectors(tokens, FIELDS))
         out = work_dir(spark, "token_vocabulary")
@@ -113,7 +113,7 @@ def token_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def field_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Each field of each extracted author row as the mean of its token vectors."""
-    tokens = FT.tokenize(extracted_rows(spark, root)).persist()
+    tokens = FT.tokenize(spread(extracted_rows(spark, root))).persist()
     try:
         models = FT.fit_word_vectors(tokens, FIELDS)
         emb = FT.embed(tokens.dropDuplicates(["row_id"]), models).select(
@@ -161,7 +161,7 @@ def author_clusters(spark: SparkSession, root: str) -> DataFrame:
 def feature_rows(rows: DataFrame, key: list[str], out: str, settings: FT.EmbeddingSettings = FT.EmbeddingSettings()) -> DataFrame:
     """Embed and assemble ``rows`` into 768-value ``features`` (array), written to ``out``."""
     spark = rows.sparkSession
-    tokens = FT.tokenize(rows.select(*key, *FIELDS)).persist()
+    tokens = FT.tokenize(spread(rows.select(*key, *FIELDS))).persist()
     try:
         models = FT.fit_word_vectors(tokens, FIELDS, settings)
         embedded = FT.assemble(FT.embed(tokens, models), [FT.emb_col(f) for f in FIELDS])

@@ -18,7 +18,7 @@ from quire.functions import pages as P
 from quire.operators import extract as X
 from quire.operators import harvest as H
 from quire.operators import upsert as U
-from quire.session import work_dir
+from quire.session import spread, work_dir
 from quire.sources.store import append_documents, scan_documents
 from quire.sources.tables import read_table
 
@@ -32,7 +32,8 @@ REPLAY_COLUMNS = [
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, PAGES)
+    """The page log, spread over the cluster when it is stored in few files."""
+    return spread(read_table(spark, root, PAGES))
 
 
 @dataclass

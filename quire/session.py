@@ -55,3 +55,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+def spread(df, minimum: int | None = None):
+    """Repartition ``df`` only when it has fewer partitions than the cluster can run.
+
+    A small input stored as one file is read as one partition, which would
+    put CPU-heavy work (parsing, covariance) in a single task.  Large inputs
+    already have many splits and pass through untouched, without a shuffle.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
