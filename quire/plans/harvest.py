@@ -219,3 +219,53 @@ def harvest_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "harvest_upsert")
     U.merge(upsert_candidates(_pages(spark, root)), f"{base}/current", U.staging_path(base, 0))
     return U.read_current(spark, f"{base}/current")
+
+
+def page_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch of the page log with its status, error, counted and accepted flags and parse result.
+
+    The audit table of a harvest run: why a keyword stopped, which bodies
+    were unusable, and which fetch each page was counted from.
+    """
+    pages = _pages(spark, root)
+    parsed = H.parsed_bodies(pages, record=P.RECORD_ID_SCHEMA).select(
+        "fetch_id", "parsed", "total", F.when(F.col("parsed"), F.size("records")).alias("record_count")
+    )
+    counted = H.counted_fetches(pages).select("fetch_id", F.lit(True).alias("_counted"))
+    accepted = H.accepted_pages(pages).select("fetch_id", F.lit(True).alias("_accepted"))
+    log = H.page_log(pages).join(pages.select("fetch_id", "error"), "fetch_id")
+    return (
+        log.join(counted, "fetch_id", "left").join(accepted, "fetch_id", "left").join(parsed, "fetch_id", "left")
+        .select(
+            "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error",
+            F.coalesce("_counted", F.lit(False)).alias("counted"),
+            F.coalesce("_accepted", F.lit(False)).alias("accepted"),
+            "parsed", "total", "record_count",
+        )
+    )
+
+
+def keyword_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Per keyword over all crawls: fetches, failed share, records harvested and distinct articles.
+
+    Shows which search terms return little or fail often and need another
+    crawl.  Articles are told apart by their ``article-id`` attribute.
+    """
+    pages = _pages(spark, root)
+    log = H.page_log(pages)
+    fetches = log.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.avg(F.when(F.coalesce(F.col("status"), F.lit(0)) == 200, 0.0).otherwise(1.0)).alias("failed_share"),
+    )
+    recs = H.accepted_records(pages, record=P.RECORD_ID_SCHEMA).select(
+        "keyword", F.col("rec.articleInfo.@article-id").alias("article_id")
+    )
+    found = recs.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("article_id").alias("articles"),
+    )
+    return fetches.join(found, "keyword", "left").select(
+        "keyword", "fetches", "failed_share",
+        F.coalesce("records", F.lit(0)).alias("records"),
+        F.coalesce("articles", F.lit(0)).alias("articles"),
+    )

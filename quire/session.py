@@ -15,12 +15,16 @@ from pyspark.sql import SparkSession
 
 #: Settings that suit the jobs: adaptive execution re-plans joins with the
 #: measured size of each side (broadcasting only what is actually small) and
-#: splits skewed shuffle partitions; timestamps are read as UTC.
+#: splits skewed shuffle partitions; timestamps are read as UTC; streaming
+#: de-duplication keeps its (unbounded, watermark-free) key state in RocksDB
+#: on local disk rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

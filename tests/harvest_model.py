@@ -183,3 +183,57 @@ def resume(rows: list[dict], keywords: list[str]) -> list[tuple]:
                 continue
             res.add((crawl, kw, p))
     return sorted(res, key=str)
+
+
+def lang_items(group, tag: str):
+    if group is None:
+        return None
+    if len(group) == 0 and not (group.text or "").strip():
+        return None
+    items = group.findall(tag)
+    if not items:
+        return None
+    if len(items) == 1 and _text(items[0]) is None and not items[0].attrib:
+        return None
+    return [(it.get("lang"), _text(it)) for it in items]
+
+
+def xml_records(rows: list[dict]) -> list[dict]:
+    out = []
+    for (crawl, kw, page), r in accepted(rows).items():
+        ok, _, recs = parse(r["body"])
+        if not ok:
+            continue
+        for pos, rec in enumerate(recs):
+            ai = rec.find("articleInfo")
+            row = {"record_id": f"{crawl}/{kw}/{page}/{pos}"}
+            row.update(record_row(rec))
+            row["titles"] = lang_items(ai.find("title-group") if ai is not None else None, "article-title")
+            row["abstracts"] = lang_items(ai.find("abstract-group") if ai is not None else None, "abstract")
+            out.append(row)
+    return out
+
+
+_WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
+def split_author(raw: str) -> tuple[str, str | None]:
+    name = raw.split("(", 1)[0].strip(_WS)
+    o, c = raw.find("("), raw.find(")")
+    if o < 0 or c < 0:
+        return name, None
+    return name, raw[o + 1:c].strip(_WS) if c > o else ""
+
+
+def page_author_rows(rows: list[dict]) -> list[tuple]:
+    out = []
+    for r in harvest(rows):
+        if r["article_categories"] is None or r["authors"] is None:
+            continue
+        for pos, raw in enumerate(r["authors"]):
+            name, aff = split_author(raw)
+            vals = (r["journal_name"], r["publisher_name"], r["pub_year"], r["article_categories"], name, aff)
+            if any(v is None for v in vals):
+                continue
+            out.append((r["record_id"], pos, *vals))
+    return out

@@ -107,3 +107,60 @@ def test_append_documents_counts_authors(spark, sf001):
             g = ai.find("author-group") if ai is not None else None
             want[(f"{crawl}/{kw}/{page}/{pos}", len(g.findall("author")) if g is not None else 0)] += 1
     assert spark_rows(df) == want
+
+
+def test_xml_records_table(spark, root):
+    rows = M.load_pages(root)
+    cols = ["record_id", "journal_name", "publisher_name", "pub_year", "article_categories", "titles", "abstracts", "authors"]
+
+    def norm(v):
+        if isinstance(v, list):
+            return tuple(tuple(x) if isinstance(x, tuple) else x for x in v)
+        return v
+
+    want = Counter(tuple(norm(r[c]) for c in cols) for r in M.xml_records(rows))
+    got = spark_rows(Q.xml_records_table(spark, root).select(*cols))
+    assert got == want
+
+
+def test_page_author_rows(spark, root):
+    want = Counter(M.page_author_rows(M.load_pages(root)))
+    assert spark_rows(Q.page_author_rows(spark, root)) == want
+
+
+def test_page_status(spark, root):
+    rows = M.load_pages(root)
+    c, a = M.counted(rows), M.accepted(rows)
+    counted_ids = {r["fetch_id"] for r in c.values()}
+    accepted_ids = {r["fetch_id"] for r in a.values()}
+    want = Counter()
+    for r in rows:
+        parsed = total = n = None
+        if r["status"] == 200:
+            parsed, total, recs = M.parse(r["body"])
+            n = len(recs) if parsed else None
+        want[(r["fetch_id"], r["status"], r["error"], r["fetch_id"] in counted_ids,
+              r["fetch_id"] in accepted_ids, parsed, total, n)] += 1
+    got = spark_rows(Q.page_status(spark, root).select(
+        "fetch_id", "status", "error", "counted", "accepted", "parsed", "total", "record_count"))
+    assert got == want
+
+
+def test_keyword_yield(spark, root):
+    rows = M.load_pages(root)
+    stats = {}
+    for r in rows:
+        s = stats.setdefault(r["keyword"], [0, 0, 0, set()])
+        s[0] += 1
+        s[1] += 0 if r["status"] == 200 else 1
+    for (crawl, kw, page), r in M.accepted(rows).items():
+        ok, _, recs = M.parse(r["body"])
+        for rec in recs or []:
+            ai = rec.find("articleInfo")
+            stats[kw][2] += 1
+            if ai is not None and ai.get("article-id") is not None:
+                stats[kw][3].add(ai.get("article-id"))
+    want = {k: (v[0], round(v[1] / v[0], 9), v[2], len(v[3])) for k, v in stats.items()}
+    got = {r.keyword: (r.fetches, round(r.failed_share, 9), r.records, r.articles)
+           for r in Q.keyword_yield(spark, root).collect()}
+    assert got == want
