@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from quire.functions import pages as P
 from quire.functions.text import percent_encode
+from quire.session import broadcast_if_small
 
 GROUP = ["crawl_id", "keyword"]
 PAGE = ["crawl_id", "keyword", "page"]
@@ -53,37 +54,52 @@ def counted_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_pages(pages: DataFrame) -> DataFrame:
-    """Pages fetched before the first failure of their crawl and keyword.
+def acceptance_limits(pages: DataFrame) -> DataFrame:
+    """Per crawl and keyword whose page 1 is counted: ``_last_ok``, its last accepted page.
 
     ``S`` is the set of pages with a counted fetch.  A page ``p`` of ``S``
     ends a run when ``p + 1`` is not in ``S`` (an anti-join keyed by page).
     The first run of a keyword ends at its smallest run end; the run counts
-    only when it starts at page 1.  Output as :func:`counted_fetches`.
+    only when it starts at page 1.  One row per crawl and keyword.
     """
-    counted = counted_fetches(pages).where(F.col("page") >= 1)
+    counted = counted_fetches(pages).where(F.col("page") >= 1).select(*PAGE)
     successors = counted.select(*GROUP, (F.col("page") - 1).alias("page"))
-    run_ends = counted.select(*PAGE).join(successors, PAGE, "left_anti")
+    run_ends = counted.join(successors, PAGE, "left_anti")
     first_run = run_ends.groupBy(*GROUP).agg(F.min("page").alias("_last_ok"))
     starts_at_one = counted.where(F.col("page") == 1).select(*GROUP)
-    limits = first_run.join(starts_at_one, GROUP, "left_semi")
-    return counted.join(limits, GROUP).where(F.col("page") <= F.col("_last_ok")).drop("_last_ok")
+    return first_run.join(starts_at_one, GROUP, "left_semi")
+
+
+def accepted_pages(pages: DataFrame) -> DataFrame:
+    """Pages fetched before the first failure of their crawl and keyword.
 
+    Output as :func:`counted_fetches`, one row per accepted page.
+    """
+    counted = counted_fetches(pages)
+    return counted.join(acceptance_limits(pages), GROUP).where(F.col("page") <= F.col("_last_ok")).drop("_last_ok")
+
+
+def extra_fetches(pages: DataFrame) -> DataFrame:
+    """Status-200 fetches that are not their page's counted fetch (repeats, retries)."""
+    ok = page_log(pages).where(F.col("status") == 200).select("fetch_id")
+    return ok.join(counted_fetches(pages).select("fetch_id"), "fetch_id", "left_anti")
 
-def parsed_bodies(pages: DataFrame, record=P.RECORD_SCHEMA) -> DataFrame:
+
+def parsed_bodies(pages: DataFrame, record=P.RECORD_SCHEMA, carry: tuple[str, ...] = ()) -> DataFrame:
     """Status-200 rows with their body parsed once.
 
-    Output ``fetch_id, crawl_id, keyword, page, body, parsed, total, records``:
-    ``parsed`` tells whether the body is usable XML, ``total`` the hit
-    total (NULL unless an integer) and ``records`` the record elements
-    (NULL unless parsed).  The parse sits in a generator, so filters and
-    projections above it reuse its one result.
+    Output ``fetch_id, crawl_id, keyword, page, body, parsed, total, records``
+    plus the ``carry`` columns: ``parsed`` tells whether the body is usable
+    XML, ``total`` the hit total (NULL unless an integer) and ``records``
+    the record elements (NULL unless parsed).  The parse sits in a
+    generator, so filters and projections above it reuse its one result.
     """
-    ok = pages.where(F.col("status") == 200).select("fetch_id", "crawl_id", "keyword", "page", "body")
+    keep = ["fetch_id", "crawl_id", "keyword", "page", *carry, "body"]
+    ok = pages.where(F.col("status") == 200).select(*keep)
     parsed = ok.select("*", F.inline(F.array(F.struct(P.parse_page(F.col("body"), record).alias("_p")))))
     usable = P.is_usable_xml(F.col("body"), F.col("_p"))
     out = parsed.select(
-        "fetch_id", "crawl_id", "keyword", "page", "body",
+        *keep,
         usable.alias("parsed"),
         F.when(usable, P.integer_text(F.col("_p.outputData.result.total"))).alias("total"),
         F.when(usable, F.coalesce(F.col("_p.outputData.record"), F.array().cast(T.ArrayType(record)))).alias("records"),
@@ -91,10 +107,10 @@ def parsed_bodies(pages: DataFrame, record=P.RECORD_SCHEMA) -> DataFrame:
     return out
 
 
-def page_records(parsed: DataFrame) -> DataFrame:
+def page_records(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per record element of each usable body, ``position`` from 0."""
     return parsed.where(F.col("parsed")).select(
-        "fetch_id", "crawl_id", "keyword", "page", F.posexplode("records").alias("position", "rec")
+        "fetch_id", "crawl_id", "keyword", "page", *carry, F.posexplode("records").alias("position", "rec")
     )
 
 
@@ -103,19 +119,29 @@ def record_id(crawl: Column, keyword: Column, page: Column, position: Column) ->
     return F.concat_ws("/", crawl.cast("string"), keyword, page.cast("string"), position.cast("string"))
 
 
-def accepted_records(pages: DataFrame, record=P.RECORD_SCHEMA) -> DataFrame:
+def accepted_records(pages: DataFrame, record=P.RECORD_SCHEMA, max_broadcast_rows: int = 5_000_000) -> DataFrame:
     """Records found on accepted pages, with their ``record_id``.
 
-    Bodies are parsed and exploded where they are read; only the compact
-    record rows meet the accepted-page list in the join (which adaptive
-    execution broadcasts when the list is measured small).
+    Acceptance reduces to two small tables decided on page metadata: the
+    last accepted page of each crawl and keyword, and the few status-200
+    fetches that are not their page's counted fetch.  The page log is
+    filtered against both *before* any body is parsed, each join a
+    broadcast when the table is measured within ``max_broadcast_rows``, so
+    neither bodies nor records are shuffled.
     """
-    recs = page_records(parsed_bodies(pages, record))
-    accepted = accepted_pages(pages).select("fetch_id", F.col("fetched_at").alias("page_fetched_at"))
-    joined = recs.join(accepted, "fetch_id")
-    return joined.select(
+    limits = broadcast_if_small(acceptance_limits(pages), max_broadcast_rows)
+    extra = broadcast_if_small(extra_fetches(pages), max_broadcast_rows)
+    ok = pages.where(F.col("status") == 200)
+    kept = (
+        ok.join(limits, GROUP)
+        .where((F.col("page") >= 1) & (F.col("page") <= F.col("_last_ok")))
+        .join(extra, "fetch_id", "left_anti")
+        .select("fetch_id", "crawl_id", "keyword", "page", "fetched_at", "body", "status")
+    )
+    recs = page_records(parsed_bodies(kept, record, carry=("fetched_at",)), carry=("fetched_at",))
+    return recs.select(
         record_id(F.col("crawl_id"), F.col("keyword"), F.col("page"), F.col("position")).alias("record_id"),
-        "crawl_id", "keyword", "page", "position", "fetch_id", "page_fetched_at", "rec",
+        "crawl_id", "keyword", "page", "position", "fetch_id", F.col("fetched_at").alias("page_fetched_at"), "rec",
     )
 
 

@@ -72,3 +72,16 @@ def spread(df, minimum: int | None = None):
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def broadcast_if_small(df, max_rows: int):
+    """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows.
+
+    ``df`` is cached and counted first, so the size is measured, not
+    guessed; beyond the bound the join stays a shuffle join (with adaptive
+    execution splitting skewed partitions).
+    """
+    from pyspark.sql import functions as F
+
+    df = df.cache()
+    return F.broadcast(df) if df.count() <= max_rows else df
