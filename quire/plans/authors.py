@@ -138,9 +138,22 @@ def author_cluster_centers(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run.centers)
 
 
+def fit_components(rows: DataFrame, key: list[str], components: int = 3, settings: FT.EmbeddingSettings = FT.EmbeddingSettings()) -> DataFrame:
+    """Embed ``rows`` and fit the principal directions only (no projection, no clustering)."""
+    spark = rows.sparkSession
+    tokens = FT.tokenize(spread(rows.select(*key, *FIELDS))).persist()
+    try:
+        models = FT.fit_word_vectors(tokens, FIELDS, settings)
+        embedded = FT.assemble(FT.embed(tokens, models), [FT.emb_col(f) for f in FIELDS])
+        comps, _ = FT.fit_pca(embedded, components)
+    finally:
+        tokens.unpersist()
+    return FT.components_frame(spark, comps)
+
+
 def pca_components(spark: SparkSession, root: str) -> DataFrame:
     """The three principal directions of the author feature vectors, with variance shares."""
-    return _run(spark, root).components
+    return fit_components(extracted_rows(spark, root), ["row_id"])
 
 
 def author_cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:

@@ -64,7 +64,7 @@ def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store:
     log = spark.read.parquet(f"{state}/log").where(F.col("batch_id") <= batch_id)
     touched = log.where(F.col("batch_id") == batch_id).select(*H.GROUP).distinct()
     relevant = log.drop("batch_id").join(touched, H.GROUP, "left_semi")
-    accepted = H.accepted_pages(relevant).select("fetch_id", "crawl_id", "keyword", "page")
+    accepted = H.accepted_pages(relevant).select("fetch_id", "crawl_id", "keyword", "page").persist()
     emitted = _before(spark, f"{state}/emitted", batch_id, _EMITTED_SCHEMA)
     _write_batch(accepted.join(emitted, "fetch_id", "left_anti").select("fetch_id"), f"{state}/emitted", batch_id)
 
@@ -87,6 +87,7 @@ def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store:
         stored = spark.read.parquet(sink).where(F.col("batch_id") == batch_id).select("record_id")
         docs = stored.join(out.select("record_id", "doc"), "record_id").select(F.col("record_id").alias("id"), "doc")
         _write_batch(docs, store, batch_id)
+    accepted.unpersist()
 
 
 def start_harvest(stream: DataFrame, sink: str, state: str, checkpoint: str, store: str | None = None, trigger: dict | None = None) -> StreamingQuery:

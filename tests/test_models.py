@@ -128,3 +128,11 @@ def test_similarity_edges_are_sparse_and_non_negative(spark):
     assert len(edges) <= len(rows) * 3 * 3
     copies = {e.dst for e in edges if e.src == 0 and e.dst >= 100}
     assert copies == set(range(100, 110))
+
+
+def test_pca_components_query(spark, sf001):
+    comps = A.pca_components(spark, sf001).orderBy("component").collect()
+    L = np.array([c.loadings for c in comps])
+    assert [c.component for c in comps] == [0, 1, 2]
+    assert np.allclose(L @ L.T, np.eye(3), atol=1e-8)
+    assert all(row[np.argmax(np.abs(row))] > 0 for row in L)
