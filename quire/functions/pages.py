@@ -80,9 +80,34 @@ _ROOT = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<MetaData[\s/>]"
 _OUTPUT = r"<outputData[\s/>]"
 
 
+def _element_names(schema: T.StructType) -> set[str]:
+    names: set[str] = set()
+    for f in schema.fields:
+        if not f.name.startswith(("@", "#", "_")):
+            names.add(f.name)
+        t = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType
+        if isinstance(t, T.StructType):
+            names |= _element_names(t)
+    return names
+
+
+def case_guard(body: Column, schema: T.StructType) -> Column:
+    """Rename element tags that match a declared name only when case is ignored.
+
+    Spark matches XML element names to schema fields without regard to case,
+    while XML names are case-sensitive: ``<Record>`` is not ``<record>``.
+    Such tags get an ``x-`` prefix so they no longer match.  Only tag names
+    change; a tag can only start at an unescaped ``<``, so text is untouched.
+    """
+    names = "|".join(sorted(_element_names(schema), key=len, reverse=True))
+    pattern = rf"<(/?)(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
+    return F.regexp_replace(body, pattern, "<$1x-$2")
+
+
 def parse_page(body: Column, record: T.StructType = RECORD_SCHEMA) -> Column:
-    """Parse a body into ``struct<outputData, _corrupt_record>``."""
-    return F.from_xml(body, page_schema(record), XML_OPTIONS)
+    """Parse a body into ``struct<outputData, _corrupt_record>`` (tag case respected)."""
+    schema = page_schema(record)
+    return F.from_xml(case_guard(body, schema), schema, XML_OPTIONS)
 
 
 def is_usable_xml(body: Column, page: Column) -> Column:

@@ -164,3 +164,23 @@ def test_keyword_yield(spark, root):
     got = {r.keyword: (r.fetches, round(r.failed_share, 9), r.records, r.articles)
            for r in Q.keyword_yield(spark, root).collect()}
     assert got == want
+
+
+def test_tag_case_matters(spark):
+    # Made-up bodies whose tags differ from the service's only in case.
+    from pyspark.sql import functions as F
+
+    from quire.operators.harvest import parse_responses
+
+    bodies = [
+        (1, '<MetaData><outputData><result><Total>5</Total></result><Record/><record/></outputData></MetaData>'),
+        (2, '<MetaData><OutputData><result><total>5</total></result></OutputData></MetaData>'),
+        (3, '<metadata><outputData><result><total>5</total></result></outputData></metadata>'),
+        (4, '<MetaData><outputData><result><total> 7 </total></result><record/></outputData></MetaData>'),
+    ]
+    pages = spark.createDataFrame(bodies, "fetch_id long, body string").select(
+        "fetch_id", F.lit(1).cast("long").alias("crawl_id"), F.lit("k").alias("keyword"),
+        F.lit(1).alias("page"), F.lit(200).alias("status"), "body",
+    )
+    got = {r.fetch_id: (r.parsed, r.total, r.record_count) for r in parse_responses(pages).collect()}
+    assert got == {1: (True, None, 1), 2: (False, None, None), 3: (False, None, None), 4: (True, 7, 1)}
