@@ -53,23 +53,34 @@ class HttpTransport:
 class SavedPagesTransport:
     """Answers requests from saved pages instead of the network.
 
-    A page for keyword ``k`` and page ``p`` is the text file under
+    A page for keyword ``k`` and page ``p`` is the text under
     ``<root>/kw=<hex of UTF-8 k>/page=<p>/``; a missing page answers 404.
     The layout is what ``DataFrame.write.partitionBy("kw", "page").text``
-    produces, so saved pages can be written by a Spark job.
+    produces, so saved pages can be written by a Spark job.  ``root`` may
+    be any URI ``pyarrow.fs`` can open (a local or shared path, HDFS, an
+    object store), so executors on other machines can read it.
     """
 
     root: str
 
     def __call__(self, url: str) -> Response:
+        from pyarrow import fs as pafs
+
         q = urllib.parse.parse_qs(urllib.parse.urlsplit(url).query, keep_blank_values=True)
         keyword = q.get("title", [""])[0]
         page = q.get("page", ["1"])[0]
-        folder = os.path.join(self.root, f"kw={keyword.encode('utf-8').hex().upper()}", f"page={page}")
-        if not os.path.isdir(folder):
+        filesystem, base = pafs.FileSystem.from_uri(self.root if "://" in self.root else os.path.abspath(self.root))
+        folder = f"{base.rstrip('/')}/kw={keyword.encode('utf-8').hex().upper()}/page={page}"
+        if filesystem.get_file_info(folder).type != pafs.FileType.Directory:
             return 404, None, None
-        parts = sorted(f for f in os.listdir(folder) if not f.startswith((".", "_")))
-        text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in parts)
+        parts = sorted(
+            i.path for i in filesystem.get_file_info(pafs.FileSelector(folder))
+            if i.type == pafs.FileType.File and not i.base_name.startswith((".", "_"))
+        )
+        text = ""
+        for part in parts:
+            with filesystem.open_input_stream(part) as fh:
+                text += fh.read().decode("utf-8")
         return 200, text.rstrip("\n"), None
 
 
