@@ -82,11 +82,10 @@ def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store:
         "crawl_id", "keyword", "page", "position",
         "journal_name", "publisher_name", "pub_year", "article_categories", "authors", "doc",
     )
-    _write_batch(out.drop("doc"), sink, batch_id)
+    _write_batch(out, sink, batch_id)
     if store:
-        stored = spark.read.parquet(sink).where(F.col("batch_id") == batch_id).select("record_id")
-        docs = stored.join(out.select("record_id", "doc"), "record_id").select(F.col("record_id").alias("id"), "doc")
-        _write_batch(docs, store, batch_id)
+        written = spark.read.parquet(sink).where(F.col("batch_id") == batch_id)
+        _write_batch(written.select(F.col("record_id").alias("id"), "doc"), store, batch_id)
     accepted.unpersist()
 
 
@@ -102,5 +101,12 @@ def start_harvest(stream: DataFrame, sink: str, state: str, checkpoint: str, sto
     return w.start()
 
 
+OUTPUT_COLUMNS = [
+    "record_id", "crawl_id", "keyword", "page", "position",
+    "journal_name", "publisher_name", "pub_year", "article_categories", "authors",
+]
+
+
 def read_harvest(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).drop("batch_id")
+    """The records emitted so far (the sink also keeps each record's document)."""
+    return spark.read.parquet(sink).select(*OUTPUT_COLUMNS)
