@@ -1,21 +1,20 @@
 """Keyed merge of harvested records into a current table.
 
 The current table has one row per ``(keyword, page, position)``: the record
-last seen there.  A merge keeps, per key, the candidate with the latest
-``fetched_at``, then the larger ``crawl_id``, then the larger ``fetch_id``;
-re-applying the same input changes nothing, and merging crawls one at a
-time in any order gives the same table.
-
-The table is stored as Parquet partitioned by a hash bucket of the key, and
-a merge rewrites only the buckets its input touches (dynamic partition
-overwrite).  The merged rows are staged first, so no partition is
-overwritten while it is being read.
+last seen there.  The newest candidate wins: the latest ``fetched_at``, then
+the larger ``crawl_id``, then the larger ``fetch_id``.
+
+The table is append-only.  A merge appends only the candidates that beat
+the row currently holding their key (or whose key is new); reading resolves
+each key to its newest row.  So re-applying the same input appends nothing,
+merging crawls one at a time in any order gives the same table (the winner
+is a maximum), keys absent from the input keep their rows, and no existing
+file is ever rewritten or removed.  Rows are partitioned by a hash bucket of
+the key, so a reader resolving keys shuffles by bucket-local keys.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from quire.session import path_exists
 
 KEY = ["keyword", "page", "position"]
 COLUMNS = [*KEY, "record_id", "crawl_id", "fetch_id", "fetched_at"]
+_ORDER = ["fetched_at", "crawl_id", "fetch_id"]
 
 
 def bucket(n: int) -> F.Column:
@@ -35,39 +35,23 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     An aggregate with map-side combine: each partition sends one candidate
     per key to the shuffle.
     """
-    order = F.struct("fetched_at", "crawl_id", "fetch_id", "record_id")
+    order = F.struct(*_ORDER, "record_id")
     best = rows.groupBy(*KEY).agg(F.max(order).alias("_w"))
     return best.select(*KEY, "_w.record_id", "_w.crawl_id", "_w.fetch_id", "_w.fetched_at")
 
 
-def merge(candidates: DataFrame, table: str, staging: str, buckets: int = 64) -> None:
-    """Merge ``candidates`` (``COLUMNS``) into the table at ``table``.
-
-    ``staging`` is a fresh folder for this merge's rows.  Keys absent from
-    the input keep their rows; untouched buckets are not rewritten.
-    """
+def merge(candidates: DataFrame, table: str, buckets: int = 64) -> None:
+    """Merge ``candidates`` (``COLUMNS``) into the append-only table at ``table``."""
     spark = candidates.sparkSession
-    new = newest_per_key(candidates.select(*COLUMNS)).withColumn("bucket", bucket(buckets))
+    new = newest_per_key(candidates.select(*COLUMNS))
     if path_exists(spark, table):
-        touched = new.select("bucket").distinct()
-        current = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-        merged = newest_per_key(current.select(*COLUMNS).unionByName(new.select(*COLUMNS))).withColumn("bucket", bucket(buckets))
-    else:
-        merged = new
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+        cur = read_current(spark, table).select(*KEY, F.struct(*_ORDER).alias("_cur"))
+        new = new.join(cur, KEY, "left").where(
+            F.col("_cur").isNull() | (F.struct(*_ORDER) > F.col("_cur"))
+        ).drop("_cur")
+    new.withColumn("bucket", bucket(buckets)).write.mode("append").partitionBy("bucket").parquet(table)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*COLUMNS)
-
-
-def staging_path(base: str, n: int) -> str:
-    return os.path.join(base, f"merge-{n:06d}")
+    """The current table: each key resolved to its newest row."""
+    return newest_per_key(spark.read.parquet(table).select(*COLUMNS))

@@ -64,6 +64,7 @@ def cluster_rows(
     ``<out>/labelled`` holds every input row (repeats included) with its
     ``pca_features`` and ``prediction``; ``<out>/assignments`` one row per
     key; ``<out>/centers`` the mean and size of each cluster over all rows.
+    ``out`` must not hold a previous run: nothing existing is replaced.
     """
     spark = rows.sparkSession
     tokens = FT.tokenize(spread(rows.select(*key, *FIELDS))).persist()
@@ -72,17 +73,17 @@ def cluster_rows(
         embedded = FT.assemble(FT.embed(tokens, models), [FT.emb_col(f) for f in FIELDS])
         comps, pca_model = FT.fit_pca(embedded, components)
         projected = FT.project(embedded.select(*key, "features"), comps, pca_model).select(*key, "pca_features")
-        projected.write.mode("overwrite").parquet(f"{out}/projected")
+        projected.write.parquet(f"{out}/projected")
     finally:
         tokens.unpersist()
     projected = spark.read.parquet(f"{out}/projected")
     km = C.kmeans_fit(projected, "pca_features", k=k, seed=seed)
     labelled = C.renumber(C.kmeans_label(projected, km, "pca_features"), key)
-    labelled.write.mode("overwrite").parquet(f"{out}/labelled")
+    labelled.write.parquet(f"{out}/labelled")
     labelled = spark.read.parquet(f"{out}/labelled")
     assignments = labelled.dropDuplicates(key)
-    assignments.write.mode("overwrite").parquet(f"{out}/assignments")
-    C.cluster_means(labelled, "pca_features", dims=components).write.mode("overwrite").parquet(f"{out}/centers")
+    assignments.write.parquet(f"{out}/assignments")
+    C.cluster_means(labelled, "pca_features", dims=components).write.parquet(f"{out}/centers")
     sil = None
     if with_silhouette:
         sil = C.silhouette(spark.read.parquet(f"{out}/assignments"), "pca_features", "prediction")
@@ -105,7 +106,7 @@ def token_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     try:
         vocab = FT.vocabulary(FT.fit_word_vectors(tokens, FIELDS))
         out = work_dir(spark, "token_vocabulary")
-        vocab.write.mode("overwrite").parquet(out)
+        vocab.write.parquet(out)
     finally:
         tokens.unpersist()
     return spark.read.parquet(out)
@@ -120,7 +121,7 @@ def field_embeddings(spark: SparkSession, root: str) -> DataFrame:
             "row_id", *[vector_to_array(FT.emb_col(f)).alias(FT.emb_col(f)) for f in FIELDS]
         )
         out = work_dir(spark, "field_embeddings")
-        emb.write.mode("overwrite").parquet(out)
+        emb.write.parquet(out)
     finally:
         tokens.unpersist()
     return spark.read.parquet(out)
@@ -178,7 +179,7 @@ def feature_rows(rows: DataFrame, key: list[str], out: str, settings: FT.Embeddi
     try:
         models = FT.fit_word_vectors(tokens, FIELDS, settings)
         embedded = FT.assemble(FT.embed(tokens, models), [FT.emb_col(f) for f in FIELDS])
-        embedded.select(*key, vector_to_array("features").alias("features")).write.mode("overwrite").parquet(out)
+        embedded.select(*key, vector_to_array("features").alias("features")).write.parquet(out)
     finally:
         tokens.unpersist()
     return spark.read.parquet(out)
@@ -190,7 +191,7 @@ def _similarity(spark: SparkSession, root: str) -> DataFrame:
     feats = feature_rows(rows, ["row_id"], f"{base}/features")
     dims = len(FIELDS) * FT.EmbeddingSettings().vector_size
     edges = S.similarity_edges(feats, "row_id", "features", dims)
-    edges.write.mode("overwrite").parquet(f"{base}/edges")
+    edges.write.parquet(f"{base}/edges")
     return spark.read.parquet(f"{base}/edges")
 
 

@@ -131,44 +131,47 @@ def _observed(docs: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return counted, obs
 
 
-def write_author_table(docs: DataFrame, out: str) -> ScanReport:
+def write_author_table(docs: DataFrame, out: str, mode: str = "errorifexists") -> ScanReport:
     """Author-extraction job: documents -> author rows without NULLs -> Parquet.
 
     Counts the stored rows scanned and those that are not JSON objects during
-    the write itself; replaces a previous run at ``out``.  A NULL article
-    field never aborts the job: such rows are dropped with the other NULLs.
+    the write itself.  A NULL article field never aborts the job: such rows
+    are dropped with the other NULLs.  By default the write fails if ``out``
+    exists; ``mode="overwrite"`` replaces a previous run there.
     """
     parsed, obs = _observed(docs, "author_table_scan")
     recs = R.one_per_doc(R.document_fields(parsed))
     table = X.drop_null_rows(X.author_rows(recs))
-    table.write.mode("overwrite").parquet(out)
+    table.write.mode(mode).parquet(out)
     m = obs.get
     return ScanReport(int(m["rows"]), int(m["unreadable"] or 0), out)
 
 
-def write_paper_table(docs: DataFrame, out: str, author_out: str | None = None) -> ScanReport:
+def write_paper_table(docs: DataFrame, out: str, author_out: str | None = None, mode: str = "errorifexists") -> ScanReport:
     """Paper-extraction job: documents -> paper rows -> Parquet.
 
     With ``author_out``, the paper rows exploded by author are written beside
-    it from the same cached paper rows.
+    it, read back from the written paper table.  ``mode`` as for
+    :func:`write_author_table`.
     """
     parsed, obs = _observed(docs, "paper_table_scan")
     papers = X.paper_rows(R.one_per_doc(R.document_fields(parsed)))
-    papers.write.mode("overwrite").parquet(out)
+    papers.write.mode(mode).parquet(out)
     m = obs.get
     if author_out:
         spark = docs.sparkSession
-        X.paper_author_rows(spark.read.parquet(out)).write.mode("overwrite").parquet(author_out)
+        X.paper_author_rows(spark.read.parquet(out)).write.mode(mode).parquet(author_out)
     return ScanReport(int(m["rows"]), int(m["unreadable"] or 0), out)
 
 
-def write_records_table(docs: DataFrame, out: str) -> ScanReport:
+def write_records_table(docs: DataFrame, out: str, mode: str = "errorifexists") -> ScanReport:
     """Normalise every document into a typed record row; quarantine the rest.
 
     One scan and one parse feed both tables: readable documents become
     record rows, the others quarantine rows with their reason and raw text,
     and the combined rows are written once, partitioned by ``status``, to
-    ``<out>/status=record`` and ``<out>/status=quarantine``.
+    ``<out>/status=record`` and ``<out>/status=quarantine``.  ``mode`` as
+    for :func:`write_author_table`.
     """
     parsed, obs = _observed(docs, "records_table_scan")
     fields = R.document_fields(parsed, only_valid=False)
@@ -181,7 +184,7 @@ def write_records_table(docs: DataFrame, out: str) -> ScanReport:
         F.when(~ok, F.col("doc")).alias("raw"),
         F.when(ok, F.lit("record")).otherwise(F.lit("quarantine")).alias("status"),
     ))
-    both.write.mode("overwrite").partitionBy("status").parquet(out)
+    both.write.mode(mode).partitionBy("status").parquet(out)
     m = obs.get
     return ScanReport(int(m["rows"]), int(m["unreadable"] or 0), out)
 

@@ -46,7 +46,7 @@ class HarvestOutput:
     store: str
 
 
-def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "parquet") -> HarvestOutput:
+def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "parquet", mode: str = "errorifexists") -> HarvestOutput:
     """Replay the page log into the document store.
 
     1. Every status-200 body is parsed once; per fetch the parse flag, total,
@@ -57,6 +57,10 @@ def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "p
        accepted, plus the parse result.
     3. ``<out>/records`` holds the typed records of accepted pages and the
        same records are appended to the store as whole documents.
+
+    ``mode`` is the write mode of the three tables under ``out``: by default
+    a run fails rather than touch existing output; ``"overwrite"`` replaces
+    a previous run.  The store is only ever appended to.
     """
     parsed_path, status_path, records_path = f"{out}/parsed", f"{out}/page_status", f"{out}/records"
     spark = pages.sparkSession
@@ -64,7 +68,7 @@ def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "p
         "fetch_id", "parsed", "total", "records",
         F.when(~F.col("parsed"), F.col("body")).alias("corrupt_record"),
     )
-    parsed.write.mode("overwrite").parquet(parsed_path)
+    parsed.write.mode(mode).parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
     log = H.page_log(pages).join(pages.select("fetch_id", "error"), "fetch_id")
@@ -81,7 +85,7 @@ def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "p
             "parsed", "total", "record_count", "corrupt_record",
         )
     )
-    status.write.mode("overwrite").parquet(status_path)
+    status.write.mode(mode).parquet(status_path)
     status = spark.read.parquet(status_path)
 
     acc = status.where("accepted").select("fetch_id", "crawl_id", "keyword", "page", "fetched_at")
@@ -95,7 +99,7 @@ def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "p
         *P.record_columns(F.col("rec")),
         F.to_json("rec").alias("doc"),
     )
-    typed.write.mode("overwrite").parquet(records_path)
+    typed.write.mode(mode).parquet(records_path)
     stored = spark.read.parquet(records_path).select(
         F.col("record_id").alias("id"), "keyword", "page", "position", "fetched_at",
         F.current_timestamp().alias("stored_at"), "doc",
@@ -120,7 +124,7 @@ def xml_records_table(spark: SparkSession, root: str) -> DataFrame:
     """Records of accepted pages as typed record rows; written as Parquet."""
     cols = ["record_id", "journal_name", "publisher_name", "pub_year", "article_categories", "titles", "abstracts", "authors"]
     out = work_dir(spark, "xml_records")
-    harvested(spark, root).select(*cols).write.mode("overwrite").parquet(out)
+    harvested(spark, root).select(*cols).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -159,7 +163,7 @@ def harvest_coverage(spark: SparkSession, root: str) -> DataFrame:
 def corrupt_pages(spark: SparkSession, root: str) -> DataFrame:
     """Successful responses with unusable bodies; written with their raw body."""
     out = work_dir(spark, "corrupt_pages")
-    H.corrupt_pages(_pages(spark, root)).write.mode("overwrite").parquet(out)
+    H.corrupt_pages(_pages(spark, root)).write.parquet(out)
     return spark.read.parquet(out).select("fetch_id", "crawl_id", "keyword", "page", "reason")
 
 
@@ -217,7 +221,7 @@ def upsert_candidates(pages: DataFrame) -> DataFrame:
 def harvest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every harvested record into an empty current table keyed by keyword, page and position."""
     base = work_dir(spark, "harvest_upsert")
-    U.merge(upsert_candidates(_pages(spark, root)), f"{base}/current", U.staging_path(base, 0))
+    U.merge(upsert_candidates(_pages(spark, root)), f"{base}/current")
     return U.read_current(spark, f"{base}/current")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quire.operators import extract as X
 from quire.operators import records as R
+from quire.streaming.harvest import write_batch
 
 
 def stream_records(stream: DataFrame) -> DataFrame:
@@ -51,9 +52,9 @@ def start_document_count(stream: DataFrame, out: str, checkpoint: str, trigger:
     """Keep running counts of rows, distinct documents and distinct readable documents.
 
     Two queries share the source: one counts every row, the other counts
-    first sightings of each ``doc_id``.  Each rewrites its one-row table at
-    ``<out>/<metric>`` after every micro-batch; :func:`read_document_count`
-    combines them.
+    first sightings of each ``doc_id``.  After every micro-batch each writes
+    its running totals to ``<out>/<metric>/batch_id=<n>`` (a committed batch
+    is never rewritten); :func:`read_document_count` reads the latest.
     """
     parsed = R.parse_documents(stream.select("doc_id", "doc")).select("doc_id", "valid")
     rows = parsed.groupBy().agg(F.count(F.lit(1)).alias("rows"))
@@ -66,7 +67,7 @@ def start_document_count(stream: DataFrame, out: str, checkpoint: str, trigger:
         path = f"{out}/{name}"
 
         def write(batch: DataFrame, batch_id: int, path: str = path) -> None:
-            batch.write.mode("overwrite").parquet(path)
+            write_batch(batch, path, batch_id)
 
         w = df.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", f"{checkpoint}/{name}")
         if trigger:
@@ -75,8 +76,14 @@ def start_document_count(stream: DataFrame, out: str, checkpoint: str, trigger:
     return queries
 
 
+def _latest(spark: SparkSession, path: str) -> DataFrame:
+    df = spark.read.parquet(path)
+    last = df.agg(F.max("batch_id").alias("batch_id"))
+    return df.join(F.broadcast(last), "batch_id").drop("batch_id")
+
+
 def read_document_count(spark: SparkSession, out: str) -> DataFrame:
     """The latest running counts as one row ``rows, documents, valid_documents``."""
-    rows = spark.read.parquet(f"{out}/rows").select("rows", F.lit(1).alias("_k"))
-    docs = spark.read.parquet(f"{out}/documents").select("documents", "valid_documents", F.lit(1).alias("_k"))
-    return rows.join(docs, "_k").drop("_k")
+    rows = _latest(spark, f"{out}/rows").select("rows", F.lit(1).alias("_k"))
+    docs = _latest(spark, f"{out}/documents").select("documents", "valid_documents", F.lit(1).alias("_k"))
+    return F.broadcast(rows).join(docs, "_k").drop("_k")

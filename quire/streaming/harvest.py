@@ -14,9 +14,10 @@ Each micro-batch (``foreachBatch``):
 3. emits the records of newly accepted pages to the sink and notes those
    pages in ``<state>/emitted``.
 
-Every write is partitioned by ``batch_id`` and replaces only that batch's
-partition, and reads of state skip the current batch, so a batch re-run
-after a failure gives the same output exactly once.  No watermark is used:
+Every write goes to its own ``batch_id=<n>`` folder.  A batch re-run after
+a failure skips folders its earlier attempt already committed (their
+content is deterministic) and writes the rest, so output is exactly once
+and no committed file is ever replaced or removed.  No watermark is used:
 late rows are never dropped.
 """
 
@@ -30,12 +31,14 @@ from quire.functions import pages as P
 from quire.operators import harvest as H
 from quire.session import path_exists
 
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``<path>/batch_id=<n>`` unless already committed."""
+    target = f"{path}/batch_id={batch_id}"
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(target)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").options(**_DYNAMIC).partitionBy("batch_id").parquet(path)
-
 
 def _before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """State written by earlier batches (empty before the first)."""
@@ -56,8 +59,8 @@ def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store:
             "fetch_id", F.posexplode("records").alias("position", "rec")
         )
         typed = parsed.select("fetch_id", "position", *P.record_columns(F.col("rec")), F.to_json("rec").alias("doc"))
-        _write_batch(typed, f"{state}/parsed", batch_id)
-        _write_batch(H.page_log(batch), f"{state}/log", batch_id)
+        write_batch(typed, f"{state}/parsed", batch_id)
+        write_batch(H.page_log(batch), f"{state}/log", batch_id)
     finally:
         batch.unpersist()
 
@@ -66,7 +69,7 @@ def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store:
     relevant = log.drop("batch_id").join(touched, H.GROUP, "left_semi")
     accepted = H.accepted_pages(relevant).select("fetch_id", "crawl_id", "keyword", "page").persist()
     emitted = _before(spark, f"{state}/emitted", batch_id, _EMITTED_SCHEMA)
-    _write_batch(accepted.join(emitted, "fetch_id", "left_anti").select("fetch_id"), f"{state}/emitted", batch_id)
+    write_batch(accepted.join(emitted, "fetch_id", "left_anti").select("fetch_id"), f"{state}/emitted", batch_id)
 
     fresh = spark.read.parquet(f"{state}/emitted").where(F.col("batch_id") == batch_id).drop("batch_id")
     fresh = fresh.join(accepted, "fetch_id")
@@ -82,10 +85,10 @@ def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store:
         "crawl_id", "keyword", "page", "position",
         "journal_name", "publisher_name", "pub_year", "article_categories", "authors", "doc",
     )
-    _write_batch(out, sink, batch_id)
+    write_batch(out, sink, batch_id)
     if store:
         written = spark.read.parquet(sink).where(F.col("batch_id") == batch_id)
-        _write_batch(written.select(F.col("record_id").alias("id"), "doc"), store, batch_id)
+        write_batch(written.select(F.col("record_id").alias("id"), "doc"), store, batch_id)
     accepted.unpersist()
 
 

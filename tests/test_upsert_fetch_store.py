@@ -30,11 +30,11 @@ def test_merge_by_crawl_in_any_order_is_idempotent(spark, odd):
     want = _winners(cands.collect())
     for order in (crawls, list(reversed(crawls))):
         base = tempfile.mkdtemp(prefix="merge-")
-        n = 0
         for c in order:
-            U.merge(cands.where(F.col("crawl_id") == c), f"{base}/t", U.staging_path(base, n), buckets=8)
-            n += 1
-        U.merge(cands, f"{base}/t", U.staging_path(base, n), buckets=8)
+            U.merge(cands.where(F.col("crawl_id") == c), f"{base}/t", buckets=8)
+        stored = spark.read.parquet(f"{base}/t").count()
+        U.merge(cands, f"{base}/t", buckets=8)
+        assert spark.read.parquet(f"{base}/t").count() == stored
         got = {((r.keyword, r.page, r.position), r.record_id, r.crawl_id, r.fetch_id)
                for r in U.read_current(spark, f"{base}/t").collect()}
         assert got == want
@@ -47,8 +47,10 @@ def test_merge_keeps_absent_keys(spark):
     schema = "keyword string, page int, position int, record_id string, crawl_id long, fetch_id long, fetched_at timestamp"
     first = spark.createDataFrame([("a", 1, 0, "r1", 1, 10, None), ("b", 1, 0, "r2", 1, 11, None)], schema)
     second = spark.createDataFrame([("a", 1, 0, "r3", 2, 20, None)], schema)
-    U.merge(first, f"{base}/t", U.staging_path(base, 0), buckets=4)
-    U.merge(second, f"{base}/t", U.staging_path(base, 1), buckets=4)
+    U.merge(first, f"{base}/t", buckets=4)
+    U.merge(second, f"{base}/t", buckets=4)
+    U.merge(second, f"{base}/t", buckets=4)
+    assert spark.read.parquet(f"{base}/t").count() == 3
     got = sorted((r.keyword, r.record_id) for r in U.read_current(spark, f"{base}/t").collect())
     assert got == [("a", "r3"), ("b", "r2")]
 
