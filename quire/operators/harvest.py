@@ -70,13 +70,17 @@ def acceptance_limits(pages: DataFrame) -> DataFrame:
     return first_run.join(starts_at_one, GROUP, "left_semi")
 
 
-def accepted_pages(pages: DataFrame) -> DataFrame:
+def accepted_pages(pages: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
     """Pages fetched before the first failure of their crawl and keyword.
 
-    Output as :func:`counted_fetches`, one row per accepted page.
+    Output as :func:`counted_fetches`, one row per accepted page.  The
+    per-keyword limits are broadcast when measured within
+    ``max_broadcast_rows``, so a keyword holding most pages is not gathered
+    into one task by a join on the keyword.
     """
     counted = counted_fetches(pages)
-    return counted.join(acceptance_limits(pages), GROUP).where(F.col("page") <= F.col("_last_ok")).drop("_last_ok")
+    limits = broadcast_if_small(acceptance_limits(pages), max_broadcast_rows)
+    return counted.join(limits, GROUP).where(F.col("page") <= F.col("_last_ok")).drop("_last_ok")
 
 
 def extra_fetches(pages: DataFrame) -> DataFrame:

@@ -154,14 +154,24 @@ def content_copies(docs: DataFrame) -> DataFrame:
     top-level ``_id``: the variant encoding sorts object keys and drops
     insignificant white space, so ``to_json`` of it is canonical.  Groups are
     keyed by a SHA-256 of that text, so the shuffle moves 32 bytes per row.
+
+    One article may be stored a very large number of times, so the distinct
+    counts are done in two steps: ``(content, doc_id)`` and ``(content,
+    keyword)`` pairs are de-duplicated first (shuffles keyed by the pair,
+    which spread a hot article over many tasks), then counted per content
+    with map-side combine.
     """
     p = parse_documents(docs.select("doc_id", "keyword", "doc")).where(F.col("valid"))
     body = F.map_filter(
         F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), lambda k, _: k != "_id"
     )
     keyed = p.select("doc_id", "keyword", F.sha2(F.to_json(body), 256).alias("_content"))
-    return keyed.groupBy("_content").agg(
-        F.min("doc_id").alias("first_doc_id"),
-        F.count_distinct("doc_id").alias("copies"),
-        F.count_distinct("keyword").alias("keywords"),
-    ).drop("_content")
+    ids = keyed.select("_content", "doc_id").distinct().groupBy("_content").agg(
+        F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("copies")
+    )
+    kws = keyed.where(F.col("keyword").isNotNull()).select("_content", "keyword").distinct().groupBy("_content").agg(
+        F.count(F.lit(1)).alias("keywords")
+    )
+    return ids.join(kws, "_content", "left").select(
+        "first_doc_id", "copies", F.coalesce(F.col("keywords"), F.lit(0)).alias("keywords")
+    )

@@ -123,3 +123,29 @@ def test_author_table_queries_match_sql(spark, request, name, scale):
     got = spark_rows(getattr(authors, name)(spark, root))
     want = duck_rows(getattr(S, name.upper()), root, TABLES)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_distinct_documents_brute_force(spark, request, scale):
+    import json
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    root = request.getfixturevalue(scale)
+    groups = defaultdict(lambda: (set(), set()))
+    for r in pq.read_table(f"{root}/article_docs.parquet", columns=["doc_id", "keyword", "doc"]).to_pylist():
+        try:
+            v = json.loads(r["doc"])
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(v, dict):
+            continue
+        v.pop("_id", None)
+        ids, kws = groups[json.dumps(v, sort_keys=True, ensure_ascii=False)]
+        ids.add(r["doc_id"])
+        if r["keyword"] is not None:
+            kws.add(r["keyword"])
+    want = sorted((min(ids), len(ids), len(kws)) for ids, kws in groups.values())
+    got = sorted(tuple(r) for r in Q.distinct_documents(spark, root).collect())
+    assert got == want
