@@ -6,10 +6,12 @@ parsed with Spark's ``from_xml`` against a declared schema (attributes as
 ``@name``, text beside attributes as ``#text``); a body that is not
 well-formed lands in a corrupt-record column instead of failing the job.
 
-Spark's typed XML parse inverts the store's conventions: an absent element
-reads as NULL and an empty one as ``''``.  The helpers here convert once, so
-callers see the store's meaning (absent ``''``, empty NULL), and strip text
-of Unicode white space as the store does.
+In the typed parse an absent element is NULL and an empty one a struct of
+NULLs (or ``''`` for a plain string field), the reverse of the store's
+rules for the record fields.  The helpers here convert once, so callers see
+the store's meaning (absent ``''``, empty NULL), and strip text of Unicode
+white space.  :func:`record_document` turns a parsed record back into the
+store's JSON document.
 """
 
 from __future__ import annotations
@@ -28,17 +30,24 @@ def _text_items(*attrs: str) -> T.ArrayType:
     return T.ArrayType(T.StructType(fields))
 
 
+def _text_element(*attrs: str) -> T.StructType:
+    return T.StructType([T.StructField("#text", _S)] + [T.StructField(f"@{a}", _S) for a in attrs])
+
+
 #: One ``record`` element with every element and attribute the service sends.
+#: Text elements are structs (``#text`` plus attributes), so an attribute such
+#: as ``journal-name/@lang`` is kept, and an empty element (all fields NULL)
+#: stays distinguishable from an absent one (NULL).
 RECORD_SCHEMA = T.StructType([
     T.StructField("journalInfo", T.StructType([
         T.StructField("@journal-id", _S),
-        T.StructField("journal-name", _S),
-        T.StructField("publisher-name", _S),
-        T.StructField("pub-year", _S),
+        T.StructField("journal-name", _text_element("lang")),
+        T.StructField("publisher-name", _text_element("lang")),
+        T.StructField("pub-year", _text_element("lang")),
     ])),
     T.StructField("articleInfo", T.StructType([
         T.StructField("@article-id", _S),
-        T.StructField("article-categories", _S),
+        T.StructField("article-categories", _text_element("lang")),
         T.StructField("title-group", T.StructType([T.StructField("article-title", _text_items("lang"))])),
         T.StructField("abstract-group", T.StructType([T.StructField("abstract", _text_items("lang"))])),
         T.StructField("author-group", T.StructType([
@@ -127,10 +136,26 @@ def integer_text(s: Column) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
-def field(x: Column) -> Column:
-    """An element's text under the store's rule: absent ``''``, empty NULL, else stripped text."""
-    t = ustrip(x)
-    return F.when(x.isNull(), F.lit("")).when(t == "", F.lit(None).cast("string")).otherwise(t)
+def _attrs_present(node: Column, attrs: list[str]) -> Column:
+    present = F.lit(False)
+    for a in attrs:
+        present = present | node[f"@{a}"].isNotNull()
+    return present
+
+
+def field(node: Column, attrs: tuple[str, ...] = ("lang",)) -> Column:
+    """A text element under the store's rule: absent ``''``, empty NULL, else stripped text.
+
+    An element with attributes but no text is an object without ``#text``,
+    which also reads as ``''``.
+    """
+    t = ustrip(node["#text"])
+    return (
+        F.when(node.isNull(), F.lit(""))
+        .when(t != "", t)
+        .when(_attrs_present(node, list(attrs)), F.lit(""))
+        .otherwise(F.lit(None).cast("string"))
+    )
 
 
 def _item_is_empty(item: Column, attrs: list[str]) -> Column:
@@ -191,3 +216,77 @@ def record_columns(rec: Column) -> list[Column]:
         lang_items(ai["abstract-group"]["abstract"]).alias("abstracts"),
         authors(rec).alias("authors"),
     ]
+
+
+# --------------------------------------------------------------------------
+# Records as store documents
+
+
+def _vnull() -> Column:
+    return F.parse_json(F.lit("null"))
+
+
+def _object(entries: list[tuple[str, Column]]) -> Column:
+    """A JSON object of the entries whose value is not SQL NULL (absent keys are left out)."""
+    m = F.create_map(*[x for k, v in entries for x in (F.lit(k), v)])
+    return F.to_variant_object(F.map_filter(m, lambda _k, v: v.isNotNull()))
+
+
+def _text_node(node: Column, attrs: list[str]) -> Column:
+    """A text element: absent NULL, empty JSON null, text only a string, else an object."""
+    t = ustrip(node["#text"])
+    has_text = F.coalesce(t != "", F.lit(False))
+    has_attrs = _attrs_present(node, attrs)
+    obj = _object([(f"@{a}", node[f"@{a}"].cast("variant")) for a in attrs] + [("#text", F.when(has_text, t).cast("variant"))])
+    return (
+        F.when(node.isNull(), F.lit(None).cast("variant"))
+        .when(has_attrs, obj)
+        .when(has_text, t.cast("variant"))
+        .otherwise(_vnull())
+    )
+
+
+def _repeated(items: Column, attrs: list[str]) -> Column:
+    """Repeated elements: a list when there are several, the element itself when one."""
+    values = F.transform(items, lambda x: F.coalesce(_text_node(x, attrs), _vnull()))
+    return (
+        F.when(items.isNull(), F.lit(None).cast("variant"))
+        .when(F.size(items) == 1, F.get(values, 0))
+        .otherwise(F.to_variant_object(values))
+    )
+
+
+def _container(node: Column, entries: list[tuple[str, Column]]) -> Column:
+    """An element holding other elements: absent NULL, with no content JSON null."""
+    any_child = F.lit(False)
+    for _, v in entries:
+        any_child = any_child | v.isNotNull()
+    return F.when(node.isNull(), F.lit(None).cast("variant")).when(any_child, _object(entries)).otherwise(_vnull())
+
+
+def record_document(rec: Column) -> Column:
+    """One record element as the store's JSON document.
+
+    Attributes become ``@name``, text beside attributes ``#text``, repeated
+    elements lists, a single element a plain value, an empty element
+    ``null``; absent elements are left out.  Text is stripped.
+    """
+    ji, ai = rec["journalInfo"], rec["articleInfo"]
+    journal = _container(ji, [
+        ("@journal-id", ji["@journal-id"].cast("variant")),
+        ("journal-name", _text_node(ji["journal-name"], ["lang"])),
+        ("publisher-name", _text_node(ji["publisher-name"], ["lang"])),
+        ("pub-year", _text_node(ji["pub-year"], ["lang"])),
+    ])
+    tg, ag, au = ai["title-group"], ai["abstract-group"], ai["author-group"]
+    article = _container(ai, [
+        ("@article-id", ai["@article-id"].cast("variant")),
+        ("article-categories", _text_node(ai["article-categories"], ["lang"])),
+        ("title-group", _container(tg, [("article-title", _repeated(tg["article-title"], ["lang"]))])),
+        ("abstract-group", _container(ag, [("abstract", _repeated(ag["abstract"], ["lang"]))])),
+        ("author-group", _container(au, [
+            ("author", _repeated(au["author"], ["english"])),
+            ("note", F.when(ustrip(au["note"]) != "", ustrip(au["note"]).cast("variant")).when(au["note"].isNotNull(), _vnull())),
+        ])),
+    ])
+    return F.to_json(_object([("journalInfo", journal), ("articleInfo", article)]))

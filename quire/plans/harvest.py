@@ -97,7 +97,7 @@ def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "p
         H.record_id(F.col("crawl_id"), F.col("keyword"), F.col("page"), F.col("position")).alias("record_id"),
         "crawl_id", "keyword", "page", "position", "fetch_id", "fetched_at",
         *P.record_columns(F.col("rec")),
-        F.to_json("rec").alias("doc"),
+        P.record_document(F.col("rec")).alias("doc"),
     )
     typed.write.mode(mode).parquet(records_path)
     stored = spark.read.parquet(records_path).select(
@@ -172,16 +172,25 @@ def harvest_resume(spark: SparkSession, root: str) -> DataFrame:
     return H.resume_plan(_pages(spark, root), read_table(spark, root, TERMS))
 
 
+def element_count(doc: F.Column, path: str) -> F.Column:
+    """How many elements a stored document holds at ``path``: a list's length, one for a single value (null included), zero when absent."""
+    v = F.try_variant_get(F.try_parse_json(doc), path, "variant")
+    items = F.try_variant_get(v, "$", "array<variant>")
+    return F.when(v.isNull(), F.lit(0)).when(items.isNotNull(), F.size(items)).otherwise(F.lit(1)).cast("int")
+
+
 def append_documents_query(spark: SparkSession, root: str) -> DataFrame:
     """Harvested records appended to an empty store, read back with author counts."""
     base = work_dir(spark, "append_documents")
     recs = H.harvested_records(_pages(spark, root)).select(
-        F.col("record_id").alias("id"), F.to_json("rec").alias("doc")
+        F.col("record_id").alias("id"), P.record_document(F.col("rec")).alias("doc")
     )
     append_documents(recs, f"{base}/store", "parquet")
     back = scan_documents(spark, f"{base}/store", "parquet")
-    n = F.size(F.try_variant_get(F.try_parse_json("doc"), '$.articleInfo["author-group"].author', "array<variant>"))
-    return back.select(F.col("id").alias("record_id"), F.greatest(n, F.lit(0)).cast("int").alias("n_authors"))
+    return back.select(
+        F.col("id").alias("record_id"),
+        element_count(F.col("doc"), '$.articleInfo["author-group"].author').alias("n_authors"),
+    )
 
 
 def keyword_requests(spark: SparkSession, root: str, base: str = "https://api.example.org/search", key: str = "KEY") -> DataFrame:

@@ -58,7 +58,7 @@ def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store:
         parsed = H.parsed_bodies(batch).where("parsed").select(
             "fetch_id", F.posexplode("records").alias("position", "rec")
         )
-        typed = parsed.select("fetch_id", "position", *P.record_columns(F.col("rec")), F.to_json("rec").alias("doc"))
+        typed = parsed.select("fetch_id", "position", *P.record_columns(F.col("rec")), P.record_document(F.col("rec")).alias("doc"))
         write_batch(typed, f"{state}/parsed", batch_id)
         write_batch(H.page_log(batch), f"{state}/log", batch_id)
     finally:

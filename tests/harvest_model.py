@@ -72,7 +72,10 @@ def field(parent, tag: str) -> str | None:
     el = parent.find(tag) if parent is not None else None
     if el is None:
         return ""
-    return _text(el)
+    t = _text(el)
+    if t is None and el.attrib:
+        return ""
+    return t
 
 
 def authors(rec) -> list[str] | None:

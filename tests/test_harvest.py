@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -184,3 +186,16 @@ def test_tag_case_matters(spark):
     )
     got = {r.fetch_id: (r.parsed, r.total, r.record_count) for r in parse_responses(pages).collect()}
     assert got == {1: (True, None, 1), 2: (False, None, None), 3: (False, None, None), 4: (True, 7, 1)}
+
+
+def test_stored_documents_extract_like_pages(spark, root):
+    """Records stored as documents read back through the JSON path give the same fields."""
+    from quire.functions import pages as P
+    from quire.operators import records as R
+
+    recs = Q.harvested(spark, root)
+    docs = recs.select(F.col("record_id").alias("doc_id"), F.lit("k").alias("keyword"), P.record_document(F.col("rec")).alias("doc"))
+    cols = ["journal_name", "publisher_name", "pub_year", "article_categories", "titles", "abstracts", "authors"]
+    via_json = spark_rows(R.records(docs).select(F.col("doc_id").alias("record_id"), *cols))
+    via_xml = spark_rows(recs.select("record_id", *cols))
+    assert via_json == via_xml
