@@ -18,11 +18,6 @@ from quire.operators.records import ARTICLE_FIELDS, eligible
 #: The six author-row fields used by the clustering chain, in feature order.
 AUTHOR_FIELDS = ARTICLE_FIELDS + ["author", "affiliation"]
 
-AUTHOR_ROW_COLUMNS = ["doc_id", "author_pos", *AUTHOR_FIELDS]
-
-PAPER_COLUMNS = ["doc_id", *ARTICLE_FIELDS, "article_title", "abstract", "authors"]
-
-
 def raw_authors(recs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per record and entry of ``authors``: ``key, author_pos, raw``."""
     return recs.where(F.col("authors").isNotNull()).select(
@@ -88,9 +83,3 @@ def paper_author_rows(papers: DataFrame, key: str = "doc_id") -> DataFrame:
     return split_author(exploded).select(
         key, "author_pos", *ARTICLE_FIELDS, "article_title", "abstract", "author", "affiliation"
     )
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Keep, per ``keys``, the row that sorts first under ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")

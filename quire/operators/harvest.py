@@ -32,9 +32,6 @@ PAGE = ["crawl_id", "keyword", "page"]
 #: Records per result page requested from the service.
 PAGE_SIZE = 100
 
-RECORD_COLUMNS = ["journal_name", "publisher_name", "pub_year", "article_categories", "titles", "abstracts", "authors"]
-
-
 def page_log(pages: DataFrame) -> DataFrame:
     """The page log without bodies: what acceptance and planning need."""
     return pages.select("fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at")
