@@ -204,18 +204,23 @@ def lang_items(items: Column) -> Column:
     ).otherwise(F.transform(items, item))
 
 
+def record_fields(rec: Column) -> dict[str, Column]:
+    """The typed record columns of one parsed record element, by name."""
+    ji, ai = rec["journalInfo"], rec["articleInfo"]
+    return {
+        "journal_name": field(ji["journal-name"]),
+        "publisher_name": field(ji["publisher-name"]),
+        "pub_year": field(ji["pub-year"]),
+        "article_categories": field(ai["article-categories"]),
+        "titles": lang_items(ai["title-group"]["article-title"]),
+        "abstracts": lang_items(ai["abstract-group"]["abstract"]),
+        "authors": authors(rec),
+    }
+
+
 def record_columns(rec: Column) -> list[Column]:
     """The typed record columns of one parsed record element."""
-    ji, ai = rec["journalInfo"], rec["articleInfo"]
-    return [
-        field(ji["journal-name"]).alias("journal_name"),
-        field(ji["publisher-name"]).alias("publisher_name"),
-        field(ji["pub-year"]).alias("pub_year"),
-        field(ai["article-categories"]).alias("article_categories"),
-        lang_items(ai["title-group"]["article-title"]).alias("titles"),
-        lang_items(ai["abstract-group"]["abstract"]).alias("abstracts"),
-        authors(rec).alias("authors"),
-    ]
+    return [c.alias(name) for name, c in record_fields(rec).items()]
 
 
 # --------------------------------------------------------------------------

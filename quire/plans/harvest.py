@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.functions import pages as P
 from quire.operators import extract as X
 from quire.operators import harvest as H
 from quire.operators import upsert as U
-from quire.session import spread, work_dir
+from quire.session import broadcast_if_small, spread, work_dir
 from quire.sources.store import append_documents, scan_documents
 from quire.sources.tables import read_table
 
@@ -40,79 +41,101 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 class HarvestOutput:
     """Where a harvest run put its tables."""
 
-    parsed: str
     page_status: str
     records: str
     store: str
 
 
-def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "parquet", mode: str = "errorifexists") -> HarvestOutput:
-    """Replay the page log into the document store.
+PAGE_STATUS_COLUMNS = [
+    "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error",
+    "counted", "accepted", "parsed", "total", "record_count", "corrupt_record",
+]
+RECORD_COLUMNS = [
+    "record_id", "crawl_id", "keyword", "page", "position", "fetch_id", "fetched_at",
+    "journal_name", "publisher_name", "pub_year", "article_categories", "titles", "abstracts", "authors", "doc",
+]
 
-    1. Every status-200 body is parsed once; per fetch the parse flag, total,
-       record elements and, for unusable bodies, the raw text are written to
-       ``<out>/parsed`` (a corrupt-record column instead of a failed job).
-    2. ``<out>/page_status`` lists every fetch with its status, error text,
-       whether it is the page's counted fetch and whether the page was
-       accepted, plus the parse result.
-    3. ``<out>/records`` holds the typed records of accepted pages and the
-       same records are appended to the store as whole documents.
 
-    ``mode`` is the write mode of the three tables under ``out``: by default
-    a run fails rather than touch existing output; ``"overwrite"`` replaces
-    a previous run.  The store is only ever appended to.
+def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "parquet", mode: str = "errorifexists", max_broadcast_rows: int = 5_000_000) -> HarvestOutput:
+    """Replay the page log into the document store, in one pass over the bodies.
+
+    Acceptance is decided first on page metadata (two small tables joined by
+    measured broadcasts).  Then every status-200 body is parsed once and each
+    fetch becomes one page-status row (status, error, counted and accepted
+    flags, parse result, the raw body when it is unusable) plus, when its
+    page is accepted, one row per record with the typed fields and the
+    record as a store document.  Both kinds are written by one job to
+    ``<out>/kind=page`` and ``<out>/kind=record``; the records are then
+    appended to the store.  ``mode`` applies to ``out``: by default the run
+    fails rather than touch existing output; ``"overwrite"`` replaces a
+    previous run.  The store is only ever appended to.
     """
-    parsed_path, status_path, records_path = f"{out}/parsed", f"{out}/page_status", f"{out}/records"
     spark = pages.sparkSession
-    parsed = H.parsed_bodies(pages).select(
-        "fetch_id", "parsed", "total", "records",
-        F.when(~F.col("parsed"), F.col("body")).alias("corrupt_record"),
+    limits = broadcast_if_small(H.acceptance_limits(pages), max_broadcast_rows)
+    extra = broadcast_if_small(H.extra_fetches(pages).withColumn("_extra", F.lit(True)), max_broadcast_rows)
+    flagged = (
+        pages.select("fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error", "body")
+        .join(limits, H.GROUP, "left")
+        .join(extra, "fetch_id", "left")
     )
-    parsed.write.mode(mode).parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-
-    log = H.page_log(pages).join(pages.select("fetch_id", "error"), "fetch_id")
-    counted = H.counted_fetches(pages).select("fetch_id", F.lit(True).alias("counted"))
-    accepted = H.accepted_pages(pages).select(*H.PAGE, F.lit(True).alias("accepted"))
-    status = (
-        log.join(counted, "fetch_id", "left")
-        .join(accepted, H.PAGE, "left")
-        .join(parsed.select("fetch_id", "parsed", "total", F.size("records").alias("record_count"), "corrupt_record"), "fetch_id", "left")
-        .select(
-            "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error",
-            F.coalesce("counted", F.lit(False)).alias("counted"),
-            (F.coalesce("counted", F.lit(False)) & F.coalesce("accepted", F.lit(False))).alias("accepted"),
-            "parsed", "total", "record_count", "corrupt_record",
-        )
+    counted = F.coalesce((F.col("status") == 200) & F.col("_extra").isNull(), F.lit(False))
+    accepted = counted & F.coalesce((F.col("page") >= 1) & (F.col("page") <= F.col("_last_ok")), F.lit(False))
+    flagged = flagged.select(
+        "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error", "body",
+        counted.alias("counted"), accepted.alias("accepted"),
     )
-    status.write.mode(mode).parquet(status_path)
-    status = spark.read.parquet(status_path)
-
-    acc = status.where("accepted").select("fetch_id", "crawl_id", "keyword", "page", "fetched_at")
-    recs = (
-        parsed.where("parsed").select("fetch_id", F.posexplode("records").alias("position", "rec"))
-        .join(acc, "fetch_id")
+    ok = F.col("status") == 200
+    parsed = flagged.select(
+        "*", F.inline(F.array(F.struct(F.when(ok, P.parse_page(F.col("body"))).alias("_p"))))
     )
-    typed = recs.select(
-        H.record_id(F.col("crawl_id"), F.col("keyword"), F.col("page"), F.col("position")).alias("record_id"),
-        "crawl_id", "keyword", "page", "position", "fetch_id", "fetched_at",
-        *P.record_columns(F.col("rec")),
-        P.record_document(F.col("rec")).alias("doc"),
+    usable = ok & P.is_usable_xml(F.col("body"), F.col("_p"))
+    recs = F.coalesce(F.col("_p.outputData.record"), F.array().cast(T.ArrayType(P.RECORD_SCHEMA)))
+    staged = parsed.select(
+        "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error", "counted", "accepted",
+        F.when(ok, usable).alias("parsed"),
+        F.when(usable, P.integer_text(F.col("_p.outputData.result.total"))).alias("total"),
+        F.when(usable, F.size(recs)).alias("record_count"),
+        F.when(ok & ~usable, F.col("body")).alias("corrupt_record"),
+        # position 0 stands for the page itself, 1.. for its records
+        F.posexplode(F.concat(
+            F.array(F.lit(None).cast(P.RECORD_SCHEMA)),
+            F.when(F.col("accepted") & usable, recs).otherwise(F.array().cast(T.ArrayType(P.RECORD_SCHEMA))),
+        )).alias("_pos", "rec"),
     )
-    typed.write.mode(mode).parquet(records_path)
+    is_page = F.col("_pos") == 0
+    position = (F.col("_pos") - 1).cast("int")
+    rows = staged.select(
+        F.when(is_page, F.lit("page")).otherwise(F.lit("record")).alias("kind"),
+        *[F.when(is_page, F.col(c)).alias(c) for c in ("status", "error", "counted", "accepted", "parsed", "total", "record_count", "corrupt_record")],
+        "fetch_id", "crawl_id", "keyword", "page", "fetched_at",
+        F.when(~is_page, H.record_id(F.col("crawl_id"), F.col("keyword"), F.col("page"), position)).alias("record_id"),
+        F.when(~is_page, position).alias("position"),
+        *[F.when(~is_page, c).alias(name) for name, c in P.record_fields(F.col("rec")).items()],
+        F.when(~is_page, P.record_document(F.col("rec"))).alias("doc"),
+    )
+    rows.write.mode(mode).partitionBy("kind").parquet(out)
+    status_path, records_path = f"{out}/kind=page", f"{out}/kind=record"
     stored = spark.read.parquet(records_path).select(
         F.col("record_id").alias("id"), "keyword", "page", "position", "fetched_at",
         F.current_timestamp().alias("stored_at"), "doc",
     )
     append_documents(stored, store, store_format)
-    return HarvestOutput(parsed_path, status_path, records_path, store)
+    return HarvestOutput(status_path, records_path, store)
+
+
+def read_page_status(spark: SparkSession, out: HarvestOutput) -> DataFrame:
+    return spark.read.parquet(out.page_status).select(*PAGE_STATUS_COLUMNS)
+
+
+def read_records(spark: SparkSession, out: HarvestOutput) -> DataFrame:
+    return spark.read.parquet(out.records).select(*RECORD_COLUMNS)
 
 
 def harvest_replay(spark: SparkSession, root: str) -> DataFrame:
     """Whole harvest over the page log; returns the records stored by the run."""
     base = work_dir(spark, "harvest")
     out = write_harvest(_pages(spark, root), f"{base}/run", f"{base}/store")
-    return spark.read.parquet(out.records).select(*REPLAY_COLUMNS)
+    return read_records(spark, out).select(*REPLAY_COLUMNS)
 
 
 def harvested(spark: SparkSession, root: str) -> DataFrame:

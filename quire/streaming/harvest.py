@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quire.functions import pages as P
 from quire.operators import harvest as H
-from quire.session import path_exists
+from quire.session import path_exists, spread
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``<path>/batch_id=<n>`` unless already committed."""
@@ -53,7 +53,7 @@ _EMITTED_SCHEMA = "fetch_id bigint"
 def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store: str | None = None) -> None:
     """One micro-batch of the continuous harvest (see the module docstring)."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    batch = spread(batch).persist()
     try:
         parsed = H.parsed_bodies(batch).where("parsed").select(
             "fetch_id", F.posexplode("records").alias("position", "rec")

@@ -36,10 +36,31 @@ def test_harvest_records(spark, root):
     assert got == want
 
 
-def test_harvest_replay_job_writes_store(spark, sf001):
-    df = Q.harvest_replay(spark, sf001)
-    assert df.count() == len(M.harvest(M.load_pages(sf001)))
-    assert df.select("record_id").distinct().count() == df.count()
+def test_harvest_job_outputs(spark, root):
+    import tempfile
+
+    rows = M.load_pages(root)
+    base = tempfile.mkdtemp(prefix="harvest-")
+    out = Q.write_harvest(spark.read.parquet(f"{root}/api_pages.parquet"), f"{base}/run", f"{base}/store")
+    cols = Q.REPLAY_COLUMNS
+    want = Counter(tuple(tuple(v) if isinstance(v, list) else v for v in (r[c] for c in cols)) for r in M.harvest(rows))
+    assert spark_rows(Q.read_records(spark, out).select(*cols)) == want
+    assert spark.read.parquet(f"{base}/store").count() == sum(want.values())
+    c, a = M.counted(rows), M.accepted(rows)
+    counted_ids = {r["fetch_id"] for r in c.values()}
+    accepted_ids = {r["fetch_id"] for r in a.values()}
+    status = Counter()
+    for r in rows:
+        parsed = total = n = corrupt = None
+        if r["status"] == 200:
+            parsed, total, recs = M.parse(r["body"])
+            n = len(recs) if parsed else None
+            corrupt = None if parsed else r["body"]
+        status[(r["fetch_id"], r["status"], r["error"], r["fetch_id"] in counted_ids,
+                r["fetch_id"] in accepted_ids, parsed, total, n, corrupt)] += 1
+    got = spark_rows(Q.read_page_status(spark, out).select(
+        "fetch_id", "status", "error", "counted", "accepted", "parsed", "total", "record_count", "corrupt_record"))
+    assert got == status
 
 
 def test_page_plan(spark, root):
