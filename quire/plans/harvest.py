@@ -305,3 +305,39 @@ def keyword_yield(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("records", F.lit(0)).alias("records"),
         F.coalesce("articles", F.lit(0)).alias("articles"),
     )
+
+
+def resume_crawl(
+    spark: SparkSession,
+    log_path: str,
+    keywords: DataFrame,
+    transport_factory,
+    base: str,
+    key: str,
+    partitions: int = 8,
+) -> DataFrame:
+    """Fetch the pages a stopped crawl still needs and append them to its log.
+
+    The plan comes from the log itself (:func:`quire.operators.harvest.resume_plan`),
+    so pages already logged are never fetched again.  New rows get fetch ids
+    above the log's largest and the current time; the fetched rows are
+    appended to ``log_path`` and returned.  The request URL (with its key)
+    is not stored.
+    """
+    from quire.sources.fetch import fetch_pages
+
+    log = spark.read.parquet(log_path)
+    plan = H.resume_plan(log, keywords).persist()
+    try:
+        start = log.agg(F.max("fetch_id")).first()[0] or 0
+        requests = plan.select(*H.PAGE, H.search_url(base, key, F.col("keyword"), F.col("page")).alias("url"))
+        fetched = fetch_pages(requests, transport_factory, partitions)
+        rows = fetched.select(
+            (F.lit(start + 1) + F.monotonically_increasing_id()).alias("fetch_id"),
+            "crawl_id", "keyword", F.col("page").cast("int").alias("page"), "status",
+            F.current_timestamp().alias("fetched_at"), "body", "error",
+        )
+        rows.write.mode("append").parquet(log_path)
+    finally:
+        plan.unpersist()
+    return spark.read.parquet(log_path).where(F.col("fetch_id") > start)

@@ -95,3 +95,35 @@ def test_keyword_requests_encoding(spark, sf001):
 
     for kw, url in rows.items():
         assert url == f"B?apiCode=articleSearch&key=K&title={quote(kw, safe='-._~')}&displayCount=100&page=1"
+
+
+def test_resume_crawl_appends_only_missing_pages(spark):
+    # Made-up log: keyword "a" has page 1 of 3 logged; keyword "b" was never fetched.
+    import datetime
+
+    from quire.plans.harvest import resume_crawl
+
+    base = tempfile.mkdtemp(prefix="resume-")
+    body = "<MetaData><outputData><result><total>250</total></result><record/></outputData></MetaData>"
+    log = spark.createDataFrame(
+        [(10, 7, "a", 1, 200, datetime.datetime(2025, 1, 1), body, None)],
+        "fetch_id long, crawl_id long, keyword string, page int, status int, fetched_at timestamp, body string, error string",
+    )
+    log.write.parquet(f"{base}/log")
+    saved = f"{base}/saved"
+    for kw, page in (("a", 2), ("a", 3), ("b", 1)):
+        d = os.path.join(saved, f"kw={kw.encode().hex().upper()}", f"page={page}")
+        os.makedirs(d)
+        with open(os.path.join(d, "part-0.txt"), "w", encoding="utf-8") as fh:
+            fh.write(body + "\n")
+    terms = spark.createDataFrame([("a",), ("b",)], "keyword string")
+    new = resume_crawl(spark, f"{base}/log", terms, lambda: SavedPagesTransport(saved), "saved://s", "K", 2)
+    got = sorted((r.keyword, r.page, r.status) for r in new.collect())
+    assert got == [("a", 2, 200), ("a", 3, 200), ("b", 1, 200)]
+    all_rows = spark.read.parquet(f"{base}/log")
+    assert all_rows.count() == 4 and all_rows.select("fetch_id").distinct().count() == 4
+    # Page 1 of "b" reports 250 hits, so its pages 2 and 3 are planned next; none is saved.
+    again = resume_crawl(spark, f"{base}/log", terms, lambda: SavedPagesTransport(saved), "saved://s", "K", 2)
+    assert sorted((r.keyword, r.page, r.status) for r in again.collect()) == [("b", 2, 404), ("b", 3, 404)]
+    # Everything planned is now logged (page 2 of "b" failed), so nothing is fetched again.
+    assert resume_crawl(spark, f"{base}/log", terms, lambda: SavedPagesTransport(saved), "saved://s", "K", 2).count() == 0
