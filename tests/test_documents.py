@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck_rows, spark_rows
 from quire.plans import documents as Q
-from quire.plans import reference_sql as S
+from quire.plans import statements as S
 
 TABLES = ["article_docs", "author_records", "search_terms"]
 
