@@ -217,3 +217,21 @@ PAPER_TABLE = PAPER_ROWS
 VECTOR_COLUMNS = """
 SELECT vec_id, embedding::DOUBLE[] AS "values", (embedding::DOUBLE[])[1] AS first
 FROM embeddings"""
+
+
+def _tokens(col: str) -> str:
+    """Lower-case and split at ASCII white space; trailing empties dropped, '' -> [''], blank -> []."""
+    ws = r"[ \t\n\x0b\x0c\r]"
+    return f"""CASE WHEN {col} = '' THEN ['']
+        WHEN regexp_full_match({col}, '{ws}+') THEN []::VARCHAR[]
+        ELSE regexp_split_to_array(regexp_replace(lower({col}), '{ws}+$', ''), '{ws}') END"""
+
+
+_SIX = ["journal_name", "publisher_name", "pub_year", "article_categories", "author", "affiliation"]
+
+# One row per distinct row_id of the complete author rows, with the six token arrays.
+TOKENIZE_FIELDS = f"""
+SELECT row_id, {", ".join(f"any_value({_tokens(c)}) AS {c}_tokens" for c in _SIX)}
+FROM author_records
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _SIX)}
+GROUP BY row_id"""

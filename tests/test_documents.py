@@ -114,7 +114,7 @@ def test_tricky_documents(spark):
     assert got[6].titles == [(None, None), (None, "t")]
 
 
-@pytest.mark.parametrize("name", ["drop_null_rows", "preview_rows"])
+@pytest.mark.parametrize("name", ["drop_null_rows", "preview_rows", "tokenize_fields"])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_author_table_queries_match_sql(spark, request, name, scale):
     from quire.plans import authors

@@ -136,3 +136,44 @@ def test_pca_components_query(spark, sf001):
     assert [c.component for c in comps] == [0, 1, 2]
     assert np.allclose(L @ L.T, np.eye(3), atol=1e-8)
     assert all(row[np.argmax(np.abs(row))] > 0 for row in L)
+
+
+def _tokens(value: str) -> list[str]:
+    """The tokenizer rule: lower-case, split at ASCII white space, drop trailing empties."""
+    import re
+
+    parts = re.split(r"[ \t\n\x0b\x0c\r]", value.lower())
+    if value == "":
+        return [""]
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _input_rows(sf001):
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(f"{sf001}/author_records.parquet").to_pylist()
+    return [r for r in rows if all(r[f] is not None for f in FIELDS)]
+
+
+def test_tokenize_fields_real_rows(spark, sf001):
+    want = {r["row_id"]: tuple(tuple(_tokens(r[f])) for f in FIELDS) for r in _input_rows(sf001)}
+    got = {r.row_id: tuple(tuple(r[f"{f}_tokens"]) for f in FIELDS) for r in A.tokenize_fields(spark, sf001).collect()}
+    assert got == want
+
+
+def test_vocabulary_and_embeddings_real_rows(spark, sf001):
+    rows = _input_rows(sf001)
+    vocab = A.token_vocabulary(spark, sf001).collect()
+    for f in FIELDS:
+        assert {v.token for v in vocab if v.field == f} == {t for r in rows for t in _tokens(r[f])}
+    assert all(len(v.vector) == 128 and np.isfinite(v.vector).all() for v in vocab)
+    table = {(v.field, v.token): np.array(v.vector) for v in vocab}
+    emb = {r.row_id: r for r in A.field_embeddings(spark, sf001).collect()}
+    for r in rows[:300]:
+        e = emb[r["row_id"]]
+        for f in FIELDS:
+            toks = _tokens(r[f])
+            want = np.mean([table[(f, t)] for t in toks], axis=0) if toks else np.zeros(128)
+            assert np.allclose(e[f"{f}_emb"], want, atol=1e-6)
