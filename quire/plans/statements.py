@@ -69,6 +69,17 @@ _ABSTRACT = '$.articleInfo."abstract-group".abstract'
 _FIRST_ITEM = f"""CASE json_type(j, '{_TITLE}') WHEN 'ARRAY' THEN json_extract(j, '{_TITLE}[0]')
         ELSE json_extract(j, '{_TITLE}') END"""
 
+def _lang_items(path: str) -> str:
+    """A title or abstract value as a list of {lang, text}; a single value is one item."""
+    item = """CASE json_type(x)
+            WHEN 'VARCHAR' THEN {'lang': NULL::VARCHAR, 'text': json_extract_string(x, '$')}
+            WHEN 'OBJECT' THEN {'lang': json_extract_string(x, '$."@lang"'), 'text': json_extract_string(x, '$."#text"')}
+            ELSE {'lang': NULL::VARCHAR, 'text': NULL::VARCHAR} END"""
+    return f"""CASE WHEN json_type(j, '{path}') IS NULL OR json_type(j, '{path}') = 'NULL' THEN NULL
+        WHEN json_type(j, '{path}') = 'ARRAY' THEN list_transform(json_extract(j, '{path}[*]'), lambda x: {item})
+        ELSE list_transform([json_extract(j, '{path}')], lambda x: {item}) END"""
+
+
 # True when doc is a JSON object; json_type only ever sees valid text.
 _IS_OBJECT = "coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) END = 'OBJECT', false)"
 
@@ -87,6 +98,8 @@ WITH docs AS (
         {_nullsafe_scalar('$.journalInfo."pub-year"')} AS pub_year,
         {_nullsafe_scalar('$.articleInfo."article-categories"')} AS article_categories,
         {_AUTHORS} AS authors,
+        {_lang_items(_TITLE)} AS titles,
+        {_lang_items(_ABSTRACT)} AS abstracts,
         {_original(_TITLE)} AS article_title,
         {_original(_ABSTRACT)} AS abstract,
         CASE json_type({_FIRST_ITEM})
@@ -118,6 +131,10 @@ WITH docs AS (
       AND article_title IS NOT NULL AND abstract IS NOT NULL
 )"""
 
+RECORDS_TABLE = _RECORDS + """
+SELECT doc_id, journal_name, publisher_name, pub_year, article_categories, titles, abstracts, authors
+FROM records"""
+
 RECORD_FIELDS = _RECORDS + """
 SELECT doc_id, journal_name, publisher_name, pub_year, article_categories FROM records"""
 

@@ -14,7 +14,7 @@ CHECKED = [
     "record_fields", "normalize_authors", "eligible_records", "author_name", "author_affiliation",
     "author_rows", "original_title", "original_abstract", "first_title", "paper_rows",
     "paper_author_rows", "complete_records", "scan_documents", "document_count",
-    "author_table", "paper_table", "quarantine_documents",
+    "author_table", "paper_table", "quarantine_documents", "records_table",
 ]
 
 
