@@ -26,6 +26,11 @@ from quire.sources.tables import read_table
 PAGES = "api_pages"
 TERMS = "search_terms"
 
+#: Placeholder endpoint and key for the request-URL queries; real callers
+#: pass their own.
+DEFAULT_BASE = "https://api.example.org/search"
+DEFAULT_KEY = "KEY"
+
 REPLAY_COLUMNS = [
     "record_id", "crawl_id", "keyword", "page", "position",
     "journal_name", "publisher_name", "pub_year", "article_categories", "authors",
@@ -216,7 +221,7 @@ def append_documents_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def keyword_requests(spark: SparkSession, root: str, base: str = "https://api.example.org/search", key: str = "KEY") -> DataFrame:
+def keyword_requests(spark: SparkSession, root: str, base: str = DEFAULT_BASE, key: str = DEFAULT_KEY) -> DataFrame:
     """One page-1 search URL per search term, blank and repeated terms included."""
     terms = read_table(spark, root, TERMS)
     return terms.select(
@@ -225,7 +230,7 @@ def keyword_requests(spark: SparkSession, root: str, base: str = "https://api.ex
     )
 
 
-def page_requests(spark: SparkSession, root: str, base: str = "https://api.example.org/search", key: str = "KEY") -> DataFrame:
+def page_requests(spark: SparkSession, root: str, base: str = DEFAULT_BASE, key: str = DEFAULT_KEY) -> DataFrame:
     """Second fetch round: one search URL per planned further page."""
     plan = H.page_plan(_pages(spark, root))
     return plan.select(*H.PAGE, H.search_url(base, key, F.col("keyword"), F.col("page")).alias("url"))

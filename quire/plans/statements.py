@@ -252,3 +252,11 @@ SELECT row_id, {", ".join(f"any_value({_tokens(c)}) AS {c}_tokens" for c in _SIX
 FROM author_records
 WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _SIX)}
 GROUP BY row_id"""
+
+
+# One page-1 search URL per search term (placeholder endpoint and key of the query).
+KEYWORD_REQUESTS = """
+SELECT term_id, keyword, 1 AS page,
+    'https://api.example.org/search?apiCode=articleSearch&key=KEY&title=' || url_encode(keyword)
+        || '&displayCount=100&page=1' AS url
+FROM search_terms"""

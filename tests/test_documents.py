@@ -114,13 +114,14 @@ def test_tricky_documents(spark):
     assert got[6].titles == [(None, None), (None, "t")]
 
 
-@pytest.mark.parametrize("name", ["drop_null_rows", "preview_rows", "tokenize_fields"])
+@pytest.mark.parametrize("name", ["drop_null_rows", "preview_rows", "tokenize_fields", "keyword_requests"])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_author_table_queries_match_sql(spark, request, name, scale):
-    from quire.plans import authors
+    from quire.plans import authors, harvest
 
     root = request.getfixturevalue(scale)
-    got = spark_rows(getattr(authors, name)(spark, root))
+    fn = getattr(authors, name, None) or getattr(harvest, name)
+    got = spark_rows(fn(spark, root))
     want = duck_rows(getattr(S, name.upper()), root, TABLES)
     assert got == want, diff(got, want)
 
