@@ -69,6 +69,7 @@ _ABSTRACT = '$.articleInfo."abstract-group".abstract'
 _FIRST_ITEM = f"""CASE json_type(j, '{_TITLE}') WHEN 'ARRAY' THEN json_extract(j, '{_TITLE}[0]')
         ELSE json_extract(j, '{_TITLE}') END"""
 
+
 def _lang_items(path: str) -> str:
     """A title or abstract value as a list of {lang, text}; a single value is one item."""
     item = """CASE json_type(x)
