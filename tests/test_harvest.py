@@ -220,3 +220,13 @@ def test_stored_documents_extract_like_pages(spark, root):
     via_json = spark_rows(R.records(docs).select(F.col("doc_id").alias("record_id"), *cols))
     via_xml = spark_rows(recs.select("record_id", *cols))
     assert via_json == via_xml
+
+
+def test_page_requests(spark, root):
+    from urllib.parse import quote
+
+    want = Counter(
+        (crawl, kw, page, f"B?apiCode=articleSearch&key=K&title={quote(kw, safe='-._~')}&displayCount=100&page={page}")
+        for crawl, kw, page, _ in M.plan(M.load_pages(root))
+    )
+    assert spark_rows(Q.page_requests(spark, root, base="B", key="K")) == want
