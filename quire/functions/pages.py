@@ -89,28 +89,34 @@ _ROOT = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<MetaData[\s/>]"
 _OUTPUT = r"<outputData[\s/>]"
 
 
-def _element_names(schema: T.StructType) -> set[str]:
+def _element_names(schema: T.StructType, attributes: bool = False) -> set[str]:
+    """Declared element names, or (``attributes=True``) declared attribute names."""
     names: set[str] = set()
     for f in schema.fields:
-        if not f.name.startswith(("@", "#", "_")):
+        if attributes and f.name.startswith("@"):
+            names.add(f.name[1:])
+        elif not attributes and not f.name.startswith(("@", "#", "_")):
             names.add(f.name)
         t = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType
         if isinstance(t, T.StructType):
-            names |= _element_names(t)
+            names |= _element_names(t, attributes)
     return names
 
 
 def case_guard(body: Column, schema: T.StructType) -> Column:
-    """Rename element tags that match a declared name only when case is ignored.
+    """Rename tags and attributes that match a declared name only when case is ignored.
 
-    Spark matches XML element names to schema fields without regard to case,
-    while XML names are case-sensitive: ``<Record>`` is not ``<record>``.
-    Such tags get an ``x-`` prefix so they no longer match.  Only tag names
-    change; a tag can only start at an unescaped ``<``, so text is untouched.
+    Spark matches XML element and attribute names to schema fields without
+    regard to case, while XML names are case-sensitive: ``<Record>`` is not
+    ``<record>`` and ``LANG=`` is not ``lang=``.  Such names get an ``x-``
+    prefix so they no longer match.  Both patterns only reach inside a tag
+    (after an unescaped ``<`` and before the next ``>``), so text is untouched.
     """
     names = "|".join(sorted(_element_names(schema), key=len, reverse=True))
-    pattern = rf"<(/?)(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
-    return F.regexp_replace(body, pattern, "<$1x-$2")
+    tags = rf"<(/?)(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
+    attrs = "|".join(sorted(_element_names(schema, attributes=True), key=len, reverse=True))
+    attributes = rf"(<[A-Za-z][^<>]*?\s)(?!(?:{attrs})\s*=)((?i:{attrs}))(?=\s*=)"
+    return F.regexp_replace(F.regexp_replace(body, tags, "<$1x-$2"), attributes, "$1x-$2")
 
 
 def parse_page(body: Column, record: T.StructType = RECORD_SCHEMA) -> Column:

@@ -230,3 +230,15 @@ def test_page_requests(spark, root):
         for crawl, kw, page, _ in M.plan(M.load_pages(root))
     )
     assert spark_rows(Q.page_requests(spark, root, base="B", key="K")) == want
+
+
+def test_attribute_case_matters(spark):
+    # Made-up body: attribute names that differ from the service's only in case.
+    from quire.operators.harvest import explode_records
+
+    body = ('<MetaData><outputData><result><total>2</total></result>'
+            '<record><articleInfo Article-ID="x"/></record><record><articleInfo article-id="y"/></record>'
+            '</outputData></MetaData>')
+    pages = spark.createDataFrame([(1, 1, "k", 1, 200, body)], "fetch_id long, crawl_id long, keyword string, page int, status int, body string")
+    got = sorted((r.position, r.article_id) for r in explode_records(pages).collect())
+    assert got == [(0, None), (1, "y")]
