@@ -127,3 +127,17 @@ def test_resume_crawl_appends_only_missing_pages(spark):
     assert sorted((r.keyword, r.page, r.status) for r in again.collect()) == [("b", 2, 404), ("b", 3, 404)]
     # Everything planned is now logged (page 2 of "b" failed), so nothing is fetched again.
     assert resume_crawl(spark, f"{base}/log", terms, lambda: SavedPagesTransport(saved), "saved://s", "K", 2).count() == 0
+
+
+def test_json_lines_store_feeds_extraction(spark, sf001):
+    from quire.functions import pages as P
+    from quire.operators import records as R
+
+    recs = Q.harvested(spark, sf001)
+    docs = recs.select(F.col("record_id").alias("id"), P.record_document(F.col("rec")).alias("doc"))
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "s")
+    append_documents(docs, path, "json")
+    back = scan_documents(spark, path, "json").select(F.col("id").alias("doc_id"), F.lit("k").alias("keyword"), "doc")
+    cols = ["journal_name", "publisher_name", "pub_year", "article_categories", "authors"]
+    via_store = spark_rows(R.records(back).select(F.col("doc_id").alias("record_id"), *cols))
+    assert via_store == spark_rows(recs.select("record_id", *cols))
