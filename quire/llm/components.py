@@ -1,0 +1,41 @@
+"""Connected components of a graph held as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quire.llm.tables import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (a, b) with the smallest node it is joined to.
+
+    Each round hooks every node to its smallest neighbour and contracts the
+    graph by those hooks, so the number of edges shrinks until none is left.
+    Returns (node, component); an empty edge table gives no rows.
+    """
+    labels = None
+    edges = stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
+    while not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        hooks = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
+        hooks = stored(hooks.select("node", F.least("node", "next").alias("next")), "hooks")
+        if labels is None:
+            labels = hooks.select("node", F.col("next").alias("component"))
+        else:
+            step = hooks.select(F.col("node").alias("component"), "next")
+            labels = labels.join(step, "component", "left").select(
+                "node", F.coalesce("next", "component").alias("component")
+            )
+        labels = stored(labels, "labels")
+        to = lambda side: hooks.select(F.col("node").alias(side), F.col("next").alias(f"{side}_next"))
+        edges = stored(
+            edges.join(to("a"), "a").join(to("b"), "b")
+            .select(F.least("a_next", "b_next").alias("a"), F.greatest("a_next", "b_next").alias("b"))
+            .where("a <> b").distinct(),
+            "edges",
+        )
+    if labels is None:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return labels
