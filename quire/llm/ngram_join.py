@@ -29,6 +29,8 @@ from quire.llm.wordhash import hashed_words, mix, shingles
 
 #: Counters of the frequency sketch (a power of two); its levels take one byte each.
 SKETCH_SIZE = 1 << 22
+#: A rare column of a set.  In its block, 32 bits tell a shingle from others but for a few chance pairs, which the
+#: comparison of full sets removes.
 _POSTING = np.dtype([("shingle", "<i8"), ("node", "<i8"), ("size", "<i4")])
 
 
@@ -69,11 +71,29 @@ def _node(found: np.ndarray) -> np.int64:
     return mix(np.array([mix(found ^ mix(place)).sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0]
 
 
+def _packed(rows: np.ndarray, bits: int) -> bytes:
+    """Postings of one block, node by node; ``bits`` of each shingle are the block's own."""
+    first = np.flatnonzero(np.append(True, rows["node"][1:] != rows["node"][:-1]))
+    shingle = (np.ascontiguousarray(rows["shingle"]).view(np.uint64) << np.uint64(bits)) >> np.uint64(32)
+    parts = rows["node"][first], rows["size"][first], np.diff(np.append(first, len(rows))).astype(np.int32), shingle.astype(np.uint32)
+    return b"".join([np.int64(len(first)).tobytes(), *(x.tobytes() for x in parts)])
+
+
+def _unpacked(block: int, data: pa.Buffer) -> np.ndarray:
+    n = int(np.frombuffer(data, np.int64, 1)[0])
+    times = np.frombuffer(data, np.int32, n, 8 + 12 * n)
+    rows = np.empty(times.sum(), _POSTING)
+    rows["node"] = np.repeat(np.frombuffer(data, np.int64, n, 8), times)
+    rows["size"] = np.repeat(np.frombuffer(data, np.int32, n, 8 + 8 * n), times)
+    rows["shingle"] = np.frombuffer(data, np.uint32, len(rows), 8 + 16 * n) | np.int64(block << 32)
+    return rows
+
+
 def _profiles(docs: DataFrame, key: str, text: str, width: int, percent: int, levels, blocks: int) -> DataFrame:
     """A row for each document (id, size, node) and rows with its rarest columns by block."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level, shift, seen = levels.value, np.uint64(65 - blocks.bit_length()), set()
+        level, bits, seen = levels.value, blocks.bit_length() - 1, set()
         for batch in batches:
             sizes, nodes, rare = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), []
             for row, words, size in hashed_words(batch.column(1)):
@@ -99,14 +119,14 @@ def _profiles(docs: DataFrame, key: str, text: str, width: int, percent: int, le
             })
             if rare:
                 rare = np.concatenate(rare)
-                block = (rare["shingle"].view(np.uint64) >> shift).astype(np.int64) if blocks > 1 else np.zeros(len(rare), np.int64)
+                block = (np.ascontiguousarray(rare["shingle"]).view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
                 at = np.argsort(block, kind="stable")
                 rare, (names, first) = rare[at], np.unique(block[at], return_index=True)
                 none = [None] * len(names)
                 yield pa.record_batch({
                     "id": pa.array(none, batch.schema.field(0).type), "size": pa.array(none, pa.int64()),
                     "node": pa.array(none, pa.int64()), "block": pa.array(names),
-                    "postings": pa.array([x.tobytes() for x in np.split(rare, first[1:])], pa.binary()),
+                    "postings": pa.array([_packed(x, bits) for x in np.split(rare, first[1:])], pa.binary()),
                 })
 
     kind = docs.schema[key].dataType.simpleString()
@@ -115,7 +135,7 @@ def _profiles(docs: DataFrame, key: str, text: str, width: int, percent: int, le
 
 def _shared_columns(key: tuple, table: pa.Table) -> pa.Table:
     """The columns of one block that at least two nodes have."""
-    rows = np.concatenate([np.frombuffer(x.as_buffer(), _POSTING) for x in table["postings"]])
+    rows = np.concatenate([_unpacked(key[0].as_py(), x.as_buffer()) for x in table["postings"]])
     rows = rows[np.lexsort((rows["node"], rows["shingle"]))]
     new = np.ones(len(rows), bool)
     new[1:] = (rows["shingle"][1:] != rows["shingle"][:-1]) | (rows["node"][1:] != rows["node"][:-1])
@@ -139,7 +159,7 @@ def _full_sets(docs: DataFrame, text: str, width: int, nodes: DataFrame) -> Data
     """The full shingle sets of ``nodes``, from one more pass over the texts.
 
     A fixed-size bitmap of node hashes goes to every task, so that few other
-    sets leave the scan; the join removes those.
+    sets leave the scan.
     """
     bit = F.shiftrightunsigned("node", 64 - 27) + 1
     maps = nodes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
@@ -165,12 +185,15 @@ def _full_sets(docs: DataFrame, text: str, width: int, nodes: DataFrame) -> Data
                         sets.append(found.tobytes())
             yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "shingles": pa.array(sets, pa.binary())})
 
-    found = docs.select(text).mapInArrow(scan, "node long, shingles binary")
-    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    found = stored(docs.select(text).mapInArrow(scan, "node long, shingles binary"), "sets")
+    # tasks may each have sent a copy of the same set
+    return found.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    sets = _full_sets(docs, text, width, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +206,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long"), "links")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -197,7 +220,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     """
     spark = docs.sparkSession
     levels, total = shingle_levels(docs, text, width)
-    blocks = 1 << max(4, (total // 2_000_000).bit_length())
+    blocks = 1 << max(4, (total // 8_000_000).bit_length())
     levels = spark.sparkContext.broadcast(levels)
     profiles = stored(_profiles(docs, key, text, width, percent, levels, blocks), "profiles")
     rows = profiles.where("block IS NULL").select("id", "size", "node")
@@ -217,8 +240,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         .agg(F.count("*").alias("overlap"), F.max("hub.size").alias("a_size"), F.max("size").alias("b_size"))
         .where(_similar_sizes(percent) & _bound(percent))
     )
-    sets = stored(_full_sets(docs, text, width, shared.select("node").distinct()), "sets")
-    links = stored(_confirmed(spokes, sets, percent), "links")
+    links = _confirmed(spokes, docs, text, width, percent)
     joined = connected_components(links)
 
     # then every pair that is not joined yet
@@ -246,8 +268,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         .agg(F.count("*").alias("overlap"), F.max("a_size").alias("a_size"), F.min("b_size").alias("b_size"))
         .where(_bound(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
     )
-    more = stored(_confirmed(pairs, sets, percent), "links")
-    groups = connected_components(links.union(more))
+    groups = connected_components(links.union(_confirmed(pairs, docs, text, width, percent)))
 
     found = rows.join(groups, "node", "left").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("component", "node"))
