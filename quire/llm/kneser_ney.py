@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from quire.llm.tables import documents, scratch_folder, stored
 from quire.llm.wordhash import hashed_words, mix
 
-#: Words that a task counts, or scores, at a time.
-BLOCK_WORDS = 2_000_000
+#: Words that a task counts, and scores, at a time.
+COUNTED_WORDS, SCORED_WORDS = 1_000_000, 400_000
 _START, _END = np.uint64(0x51A7_0000_0000_0001), np.uint64(0xE4D0_0000_0000_0001)
 _PAIR = np.dtype([("before", "<u8"), ("word", "<u8"), ("n", "<u4")])
 #: Of a word: its count, the distinct words before it, and of the words after it those seen once, twice, and more often.
@@ -124,7 +124,7 @@ def _mapped(folder: str, name: str, kind: str) -> np.ndarray:
         return np.memmap(copy, kind, "r")
 
 
-def _events(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list, np.ndarray, np.ndarray]]:
+def _events(batches: Iterator[pa.RecordBatch], column: int, block: int) -> Iterator[tuple[pa.RecordBatch, list, np.ndarray, np.ndarray]]:
     """Blocks of texts as (rows, word before, word): each text ends in an end token."""
     for batch in batches:
         rows, before, word, n = [], [], [], 0
@@ -133,7 +133,7 @@ def _events(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
             before.append(np.append(_START, words))
             word.append(np.append(words, _END))
             n += len(words) + 1
-            if n >= BLOCK_WORDS:
+            if n >= block:
                 yield batch, rows, np.concatenate(before), np.concatenate(word)
                 rows, before, word, n = [], [], [], 0
         if rows:
@@ -155,7 +155,7 @@ def train(docs: DataFrame, text: str = "text", shards: int | None = None) -> Mod
         shards = 1 << max(4, (size // 20_000_000).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, before, word in _events(batches, 0):
+        for _, _, before, word in _events(batches, 0, COUNTED_WORDS):
             rows = np.empty(len(word), _PAIR)
             rows["before"], rows["word"], rows["n"] = before, word, 1
             yield _blocks(_merged(rows, ["before", "word"]), "before", shards)
@@ -227,7 +227,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     base = np.log10(max(model.tokens + model.vocabulary + 1, 1))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, rows, before, word in _events(batches, 1):
+        for batch, rows, before, word in _events(batches, 1, SCORED_WORDS):
             types, at = np.unique(np.append(before, word), return_inverse=True)
             facts = _found(model, types, "word", {name: "<u4" for name in _FACTS})
             alone = _discounted(facts["before"], model.word_discounts) / max(model.pairs, 1)

@@ -151,8 +151,10 @@ def _bound(percent: int) -> Column:
     return (F.col("overlap") + rest) * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
 
 
-def _similar_sizes(percent: int) -> Column:
-    return F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+def _possible(percent: int) -> Column:
+    """Whether the smaller of what two sets can share would be enough for the similarity."""
+    most = F.least("a_size", "b_size", "a_reach", "b_reach")
+    return most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
 
 
 def _full_sets(docs: DataFrame, text: str, width: int, nodes: DataFrame) -> DataFrame:
@@ -231,14 +233,22 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     )
 
     # large groups first: each column links its nodes to the one that shares most of its columns
-    central = shared.groupBy("node").agg((F.count("*") / F.max("size")).alias("share"))
-    ranked = shared.join(central, "node")
-    hubs = ranked.groupBy("shingle").agg(F.max(F.struct("share", "node", "size")).alias("hub"))
+    # a set's overlap with any other is at most its size without the rare columns that it has alone
+    alone = shared.groupBy("node").agg(
+        (F.count("*") / F.max("size")).alias("share"),
+        (F.ceil(F.max("size") * percent / 100) - 1 + F.count("*")).alias("reach"),
+    )
+    shared = stored(shared.join(alone, "node"), "columns")
+    hubs = shared.groupBy("shingle").agg(F.max(F.struct("share", "node", "size", "reach")).alias("hub"))
     spokes = (
         shared.join(hubs, "shingle").where("node <> hub.node")
-        .groupBy(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-        .agg(F.count("*").alias("overlap"), F.max("hub.size").alias("a_size"), F.max("size").alias("b_size"))
-        .where(_similar_sizes(percent) & _bound(percent))
+        .select(
+            F.col("hub.node").alias("a"), F.col("hub.size").alias("a_size"), F.col("hub.reach").alias("a_reach"),
+            F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("reach").alias("b_reach"),
+        )
+        .where(_possible(percent))
+        .groupBy("a", "b").agg(F.count("*").alias("overlap"), F.max("a_size").alias("a_size"), F.max("b_size").alias("b_size"))
+        .where(_bound(percent))
     )
     links = _confirmed(spokes, docs, text, width, percent)
     joined = connected_components(links)
@@ -254,16 +264,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     )
     mixed = placed.join(main, "shingle")
     left = mixed.where("component <> main").select(
-        "shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component")
+        "shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("reach").alias("a_reach"),
+        F.col("component").alias("a_component"),
     )
     right = mixed.select(
-        "shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"),
+        "shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("reach").alias("b_reach"),
+        F.col("component").alias("b_component"),
         (F.col("component") == F.col("main")).alias("b_main"),
     )
     pairs = (
         left.join(right, "shingle")
         .where((F.col("a_component") != F.col("b_component")) & (F.col("b_main") | (F.col("a") < F.col("b"))))
-        .where(_similar_sizes(percent))
+        .where(_possible(percent))
         .groupBy(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
         .agg(F.count("*").alias("overlap"), F.max("a_size").alias("a_size"), F.min("b_size").alias("b_size"))
         .where(_bound(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
