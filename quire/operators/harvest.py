@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from quire.functions import pages as P
 from quire.functions.text import percent_encode
-from quire.session import broadcast_if_small
 
 GROUP = ["crawl_id", "keyword"]
 PAGE = ["crawl_id", "keyword", "page"]
@@ -32,6 +31,13 @@ PAGE = ["crawl_id", "keyword", "page"]
 #: Records per result page requested from the service.
 PAGE_SIZE = 100
 
+#: Pages of a keyword that are joined or planned together.
+PAGE_BLOCK = 1000
+
+#: The page column's largest value; a hit total beyond it cannot be planned.
+MAX_PAGE = 2**31 - 1
+
+
 def page_log(pages: DataFrame) -> DataFrame:
     """The page log without bodies: what acceptance and planning need."""
     return pages.select("fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at")
@@ -67,23 +73,19 @@ def acceptance_limits(pages: DataFrame) -> DataFrame:
     return first_run.join(starts_at_one, GROUP, "left_semi")
 
 
-def accepted_pages(pages: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def accepted_pages(pages: DataFrame) -> DataFrame:
     """Pages fetched before the first failure of their crawl and keyword.
 
-    Output as :func:`counted_fetches`, one row per accepted page.  The
-    per-keyword limits are broadcast when measured within
-    ``max_broadcast_rows``, so a keyword holding most pages is not gathered
-    into one task by a join on the keyword.
+    Output as :func:`counted_fetches`, one row per accepted page.  Each
+    keyword's limit is written out for every block of pages up to it and the
+    join is by block, so a keyword holding most pages is spread over many tasks.
     """
-    counted = counted_fetches(pages)
-    limits = broadcast_if_small(acceptance_limits(pages), max_broadcast_rows)
-    return counted.join(limits, GROUP).where(F.col("page") <= F.col("_last_ok")).drop("_last_ok")
-
-
-def extra_fetches(pages: DataFrame) -> DataFrame:
-    """Status-200 fetches that are not their page's counted fetch (repeats, retries)."""
-    ok = page_log(pages).where(F.col("status") == 200).select("fetch_id")
-    return ok.join(counted_fetches(pages).select("fetch_id"), "fetch_id", "left_anti")
+    block = lambda page: F.floor(page / F.lit(PAGE_BLOCK))
+    limits = acceptance_limits(pages).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), block(F.col("_last_ok")))).alias("_block")
+    )
+    counted = counted_fetches(pages).where(F.col("page") >= 1).withColumn("_block", block(F.col("page")))
+    return counted.join(limits, [*GROUP, "_block"]).where(F.col("page") <= F.col("_last_ok")).drop("_last_ok", "_block")
 
 
 def parsed_bodies(pages: DataFrame, record=P.RECORD_SCHEMA, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -120,26 +122,17 @@ def record_id(crawl: Column, keyword: Column, page: Column, position: Column) ->
     return F.concat_ws("/", crawl.cast("string"), keyword, page.cast("string"), position.cast("string"))
 
 
-def accepted_records(pages: DataFrame, record=P.RECORD_SCHEMA, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def accepted_records(pages: DataFrame, record=P.RECORD_SCHEMA) -> DataFrame:
     """Records found on accepted pages, with their ``record_id``.
 
-    Acceptance reduces to two small tables decided on page metadata: the
-    last accepted page of each crawl and keyword, and the few status-200
-    fetches that are not their page's counted fetch.  The page log is
-    filtered against both *before* any body is parsed, each join a
-    broadcast when the table is measured within ``max_broadcast_rows``, so
-    neither bodies nor records are shuffled.
+    Each body is parsed where it is read and goes no further; its records are
+    joined to the accepted pages by ``fetch_id``, a unique key.
     """
-    limits = broadcast_if_small(acceptance_limits(pages), max_broadcast_rows)
-    extra = broadcast_if_small(extra_fetches(pages), max_broadcast_rows)
-    ok = pages.where(F.col("status") == 200)
-    kept = (
-        ok.join(limits, GROUP)
-        .where((F.col("page") >= 1) & (F.col("page") <= F.col("_last_ok")))
-        .join(extra, "fetch_id", "left_anti")
-        .select("fetch_id", "crawl_id", "keyword", "page", "fetched_at", "body", "status")
+    parsed = parsed_bodies(pages, record, carry=("fetched_at",)).where("parsed").select(
+        "fetch_id", "crawl_id", "keyword", "page", "fetched_at", "parsed", "records"
     )
-    recs = page_records(parsed_bodies(kept, record, carry=("fetched_at",)), carry=("fetched_at",))
+    kept = parsed.join(accepted_pages(pages).select("fetch_id"), "fetch_id", "left_semi")
+    recs = page_records(kept, carry=("fetched_at",))
     return recs.select(
         record_id(F.col("crawl_id"), F.col("keyword"), F.col("page"), F.col("position")).alias("record_id"),
         "crawl_id", "keyword", "page", "position", "fetch_id", F.col("fetched_at").alias("page_fetched_at"), "rec",
@@ -171,20 +164,27 @@ def page_one_totals(pages: DataFrame, parsed: DataFrame | None = None) -> DataFr
 
 def last_page(total: Column, size: int = PAGE_SIZE) -> Column:
     """``ceil(total / size)`` in integer arithmetic."""
-    return F.floor((total + F.lit(size - 1)) / F.lit(size)).cast("bigint")
+    rest = F.when(total % size > 0, 1).otherwise(0)
+    return (F.call_function("floor", (total - total % size) / F.lit(size).cast("decimal(20,0)")).cast("bigint") + rest)
 
 
 def page_plan(pages: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """Further pages to request: 2 .. ceil(total / size) per crawl and keyword."""
-    totals = page_one_totals(pages)
-    n = last_page(F.col("total"), size)
-    planned = totals.where(n >= 2).select(*GROUP, "total", F.explode(F.sequence(F.lit(2).cast("bigint"), n)).alias("page"))
+    """Further pages to request: 2 .. ceil(total / size) per crawl and keyword.
+
+    A keyword whose total needs more pages than ``MAX_PAGE`` gets no plan.
+    """
+    n = F.col("_pages")
+    totals = page_one_totals(pages).withColumn("_pages", last_page(F.col("total"), size)).where((n >= 2) & (n <= MAX_PAGE))
+    blocks = totals.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(n / PAGE_BLOCK))).alias("_block"))
+    first = F.greatest(F.col("_block") * PAGE_BLOCK, F.lit(2).cast("bigint"))
+    last = F.least((F.col("_block") + 1) * PAGE_BLOCK - 1, n)
+    planned = blocks.select(*GROUP, "total", F.explode(F.sequence(first, last)).alias("page"))
     return planned.select(*GROUP, F.col("page").cast("int").alias("page"), "total")
 
 
 def parse_responses(pages: DataFrame) -> DataFrame:
     """Per status-200 row: parse flag, total, record count and the corrupt body."""
-    parsed = parsed_bodies(pages)
+    parsed = parsed_bodies(pages, record=P.RECORD_ID_SCHEMA)
     return parsed.select(
         "fetch_id", "parsed", "total",
         F.when(F.col("parsed"), F.size("records")).alias("record_count"),
@@ -194,7 +194,7 @@ def parse_responses(pages: DataFrame) -> DataFrame:
 
 def explode_records(pages: DataFrame) -> DataFrame:
     """One row per record element of every usable status-200 body, repeats included."""
-    recs = page_records(parsed_bodies(pages))
+    recs = page_records(parsed_bodies(pages, record=P.RECORD_ID_SCHEMA))
     return recs.select("fetch_id", "position", F.col("rec.articleInfo.@article-id").alias("article_id"))
 
 
@@ -227,7 +227,8 @@ def coverage(pages: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("records"),
     )
     totals = page_one_totals(pages, parsed)
-    planned = F.greatest(F.lit(1).cast("bigint"), last_page(F.col("total"), size)).cast("int")
+    needed = F.greatest(F.lit(1).cast("bigint"), last_page(F.col("total"), size))
+    planned = F.when(needed <= MAX_PAGE, needed).cast("int")
     out = fetched.join(totals, GROUP, "left").join(acc, GROUP, "left").select(
         *GROUP, "total",
         F.when(F.col("total").isNotNull(), planned).alias("planned_pages"),
@@ -251,23 +252,20 @@ def search_url(base: str, key: str, keyword: Column, page: Column, size: int = P
     )
 
 
-def resume_plan(pages: DataFrame, keywords: DataFrame, size: int = PAGE_SIZE, max_keywords: int = 1_000_000) -> DataFrame:
+def resume_plan(pages: DataFrame, keywords: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Pages each crawl still has to fetch, without refetching logged pages.
 
     Page 1 for every crawl and listed keyword the crawl has not touched, and
     every planned further page not yet logged, provided no logged lower page
-    failed.  The keyword list is the search-term table, checked to be a
-    small list before it is broadcast to every crawl.
+    failed.  Every crawl owes every keyword, so the result itself has a row
+    for each pair that is missing.
     """
     log = page_log(pages)
     logged_groups = log.select(*GROUP).distinct()
     crawls = log.select("crawl_id").distinct()
     kw = keywords.select("keyword").distinct()
-    n_kw = kw.count()
-    if n_kw > max_keywords:
-        raise ValueError(f"{n_kw} distinct keywords exceed the broadcast bound {max_keywords}")
     first = (
-        crawls.crossJoin(F.broadcast(kw))
+        crawls.crossJoin(kw)
         .join(logged_groups, GROUP, "left_anti")
         .select(*GROUP, F.lit(1).alias("page"))
     )

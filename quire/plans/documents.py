@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import extract as X
 from quire.operators import records as R
-from quire.session import spread, work_dir
+from quire.session import spread, work_dir, write_parts
 from quire.sources.tables import read_table
 
 DOCS = "article_docs"
@@ -184,7 +184,7 @@ def write_records_table(docs: DataFrame, out: str, mode: str = "errorifexists")
         F.when(~ok, F.col("doc")).alias("raw"),
         F.when(ok, F.lit("record")).otherwise(F.lit("quarantine")).alias("status"),
     ))
-    both.write.mode(mode).partitionBy("status").parquet(out)
+    write_parts(both, out, "status", ("record", "quarantine"), mode)
     m = obs.get
     return ScanReport(int(m["rows"]), int(m["unreadable"] or 0), out)
 

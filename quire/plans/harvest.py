@@ -19,7 +19,7 @@ from quire.functions import pages as P
 from quire.operators import extract as X
 from quire.operators import harvest as H
 from quire.operators import upsert as U
-from quire.session import broadcast_if_small, spread, work_dir
+from quire.session import spread, work_dir, write_parts
 from quire.sources.store import append_documents, scan_documents
 from quire.sources.tables import read_table
 
@@ -61,11 +61,11 @@ RECORD_COLUMNS = [
 ]
 
 
-def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "parquet", mode: str = "errorifexists", max_broadcast_rows: int = 5_000_000) -> HarvestOutput:
+def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "parquet", mode: str = "errorifexists") -> HarvestOutput:
     """Replay the page log into the document store, in one pass over the bodies.
 
-    Acceptance is decided first on page metadata (two small tables joined by
-    measured broadcasts).  Then every status-200 body is parsed once and each
+    Acceptance is decided on page metadata.  Every status-200 body is parsed
+    once, where it is read, and joined to the decisions by ``fetch_id``; each
     fetch becomes one page-status row (status, error, counted and accepted
     flags, parse result, the raw body when it is unusable) plus, when its
     page is accepted, one row per record with the typed fields and the
@@ -76,35 +76,30 @@ def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "p
     previous run.  The store is only ever appended to.
     """
     spark = pages.sparkSession
-    limits = broadcast_if_small(H.acceptance_limits(pages), max_broadcast_rows)
-    extra = broadcast_if_small(H.extra_fetches(pages).withColumn("_extra", F.lit(True)), max_broadcast_rows)
-    flagged = (
-        pages.select("fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error", "body")
-        .join(limits, H.GROUP, "left")
-        .join(extra, "fetch_id", "left")
-    )
-    counted = F.coalesce((F.col("status") == 200) & F.col("_extra").isNull(), F.lit(False))
-    accepted = counted & F.coalesce((F.col("page") >= 1) & (F.col("page") <= F.col("_last_ok")), F.lit(False))
-    flagged = flagged.select(
-        "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error", "body",
-        counted.alias("counted"), accepted.alias("accepted"),
-    )
+    counted_ids = H.counted_fetches(pages).select("fetch_id", F.lit(True).alias("_counted"))
+    accepted_ids = H.accepted_pages(pages).select("fetch_id", F.lit(True).alias("_accepted"))
+    flags = counted_ids.join(accepted_ids, "fetch_id", "left")
     ok = F.col("status") == 200
-    parsed = flagged.select(
-        "*", F.inline(F.array(F.struct(F.when(ok, P.parse_page(F.col("body"))).alias("_p"))))
+    none = F.array().cast(T.ArrayType(P.RECORD_SCHEMA))
+    parsed = pages.select(
+        "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error", "body",
+        F.inline(F.array(F.struct(F.when(ok, P.parse_page(F.col("body"))).alias("_p")))),
     )
     usable = ok & P.is_usable_xml(F.col("body"), F.col("_p"))
-    recs = F.coalesce(F.col("_p.outputData.record"), F.array().cast(T.ArrayType(P.RECORD_SCHEMA)))
-    staged = parsed.select(
-        "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error", "counted", "accepted",
+    compact = parsed.select(
+        "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error",
         F.when(ok, usable).alias("parsed"),
         F.when(usable, P.integer_text(F.col("_p.outputData.result.total"))).alias("total"),
-        F.when(usable, F.size(recs)).alias("record_count"),
+        F.when(usable, F.coalesce(F.col("_p.outputData.record"), none)).alias("_records"),
         F.when(ok & ~usable, F.col("body")).alias("corrupt_record"),
+    )
+    staged = compact.join(flags, "fetch_id", "left").select(
+        *compact.drop("_records").columns,
+        F.coalesce("_counted", F.lit(False)).alias("counted"), F.coalesce("_accepted", F.lit(False)).alias("accepted"),
+        F.size("_records").alias("record_count"),
         # position 0 stands for the page itself, 1.. for its records
         F.posexplode(F.concat(
-            F.array(F.lit(None).cast(P.RECORD_SCHEMA)),
-            F.when(F.col("accepted") & usable, recs).otherwise(F.array().cast(T.ArrayType(P.RECORD_SCHEMA))),
+            F.array(F.lit(None).cast(P.RECORD_SCHEMA)), F.when(F.col("_accepted"), F.coalesce("_records", none)).otherwise(none),
         )).alias("_pos", "rec"),
     )
     is_page = F.col("_pos") == 0
@@ -118,7 +113,7 @@ def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "p
         *[F.when(~is_page, c).alias(name) for name, c in P.record_fields(F.col("rec")).items()],
         F.when(~is_page, P.record_document(F.col("rec"))).alias("doc"),
     )
-    rows.write.mode(mode).partitionBy("kind").parquet(out)
+    write_parts(rows, out, "kind", ("page", "record"), mode)
     status_path, records_path = f"{out}/kind=page", f"{out}/kind=record"
     stored = spark.read.parquet(records_path).select(
         F.col("record_id").alias("id"), "keyword", "page", "position", "fetched_at",

@@ -74,14 +74,9 @@ def spread(df, minimum: int | None = None):
     return df.repartition(target)
 
 
-def broadcast_if_small(df, max_rows: int):
-    """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows.
-
-    ``df`` is cached and counted first, so the size is measured, not
-    guessed; beyond the bound the join stays a shuffle join (with adaptive
-    execution splitting skewed partitions).
-    """
-    from pyspark.sql import functions as F
-
-    df = df.cache()
-    return F.broadcast(df) if df.count() <= max_rows else df
+def write_parts(df, out: str, column: str, values: tuple[str, ...], mode: str = "errorifexists") -> None:
+    """Write ``df`` split by ``column``, with a folder for each of ``values`` even if no row has it."""
+    df.write.mode(mode).partitionBy(column).parquet(out)
+    for value in values:
+        if not path_exists(df.sparkSession, f"{out}/{column}={value}"):
+            df.sparkSession.createDataFrame([], df.drop(column).schema).write.parquet(f"{out}/{column}={value}")
