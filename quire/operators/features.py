@@ -36,8 +36,8 @@ class EmbeddingSettings:
     max_iter: int = 1
     step_size: float = 0.025
     seed: int = 1
-    #: Tasks that train each model; fixed, so that vectors do not depend on the cluster's size.
-    num_partitions: int = 8
+    #: Tasks that train each model; with more than one, repeated runs give different vectors.
+    num_partitions: int = 1
 
 
 def tokens_col(field: str) -> str:
