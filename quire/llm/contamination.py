@@ -36,8 +36,8 @@ def rarest_terms(docs: DataFrame, text: str, windows: DataFrame, terms: int) ->
     """
     placed = windows.select("window", "n", F.posexplode("words").alias("place", "term")).distinct()
     counts = (
-        docs.select(F.explode(words(F.col(text))).alias("term"))
-        .join(placed.select("term").distinct(), "term", "left_semi").groupBy("term").count()
+        docs.select(F.explode(words(F.col(text))).alias("term")).groupBy("term").count()
+        .join(placed.select("term").distinct(), "term", "left_semi")
     )
     whole = Window.partitionBy("window")
     return (
