@@ -29,8 +29,16 @@ _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse(doc: Column) -> Column:
-    """Parse JSON text into a variant; malformed or empty text gives NULL."""
-    return F.try_parse_json(doc)
+    """Parse JSON text into a variant; malformed or empty text gives NULL.
+
+    The parser stops after the first value.  So the text is parsed as the first
+    item of a list that ends in the text's hash: if anything follows the value,
+    the hash is not the second item.
+    """
+    mark = F.xxhash64(doc)
+    listed = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("\n,"), mark.cast("string"), F.lit("]")))
+    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "long") == mark, F.try_variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(listed), whole)[0]
 
 
 def is_object_text(doc: Column, parsed: Column) -> Column:

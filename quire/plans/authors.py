@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators import clustering as C
@@ -163,13 +163,46 @@ def author_cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
     return C.silhouette_frame(spark, run.silhouette)
 
 
-def author_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Whole job: documents -> author table -> embeddings -> PCA -> k-means labels."""
+def _clustered_authors(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The author table of the stored documents, and the cluster of each of its rows."""
     base = work_dir(spark, "author_clusters_docs")
     documents.write_author_table(documents.store_rows(spark, root), f"{base}/authors")
     rows = spark.read.parquet(f"{base}/authors")
     run = cluster_rows(rows, ["doc_id", "author_pos"], f"{base}/run")
-    return spark.read.parquet(run.assignments).select("doc_id", "author_pos", "pca_features", "prediction")
+    return rows, spark.read.parquet(run.assignments)
+
+
+def author_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: documents -> author table -> embeddings -> PCA -> k-means labels."""
+    return _clustered_authors(spark, root)[1].select("doc_id", "author_pos", "pca_features", "prediction")
+
+
+def author_cluster_scatter(spark: SparkSession, root: str) -> DataFrame:
+    """The table behind a plot of the author clusters: every row's first two components, and the centres."""
+    cluster = F.col("prediction").cast("int").alias("cluster")
+    points = _clustered_authors(spark, root)[1].select(
+        F.lit("point").alias("kind"), "doc_id", "author_pos", cluster,
+        F.col("pca_features")[0].alias("x"), F.col("pca_features")[1].alias("y"),
+    )
+    centers = points.groupBy("cluster").agg(F.avg("x").alias("x"), F.avg("y").alias("y")).select(
+        F.lit("center").alias("kind"), F.col("cluster").cast("long").alias("doc_id"), F.lit(-1).alias("author_pos"),
+        "cluster", "x", "y",
+    )
+    return points.unionByName(centers)
+
+
+def author_cluster_profile(spark: SparkSession, root: str, values: int = 10) -> DataFrame:
+    """The most frequent values of every field in each author cluster, to tell what a cluster stands for."""
+    rows, assigned = _clustered_authors(spark, root)
+    labelled = rows.join(assigned.select("doc_id", "author_pos", F.col("prediction").cast("int").alias("cluster")), ["doc_id", "author_pos"])
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in FIELDS]))
+    counts = labelled.select("cluster", pairs.alias("pair")).groupBy("cluster", "pair.field", "pair.value").agg(
+        F.count("*").alias("author_rows")
+    )
+    sizes = assigned.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(F.count("*").alias("cluster_rows"))
+    best = Window.partitionBy("cluster", "field").orderBy(F.desc("author_rows"), "value")
+    top = counts.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= values).drop("_rank")
+    return top.join(F.broadcast(sizes), "cluster").select("cluster", "field", "value", "author_rows", "cluster_rows")
 
 
 def feature_rows(rows: DataFrame, key: list[str], out: str, settings: FT.EmbeddingSettings = FT.EmbeddingSettings()) -> DataFrame:

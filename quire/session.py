@@ -17,12 +17,13 @@ from pyspark.sql import SparkSession
 #: measured size of each side (broadcasting only what is actually small) and
 #: splits skewed shuffle partitions; timestamps are read as UTC; streaming
 #: de-duplication keeps its (unbounded, watermark-free) key state in RocksDB
-#: on local disk rather than on the JVM heap.
+#: on local disk rather than on the JVM heap; stored objects may repeat a key.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -49,9 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path for one run of job ``name``."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, unused folder path for one run of job ``name``; it goes when the session's JVM ends."""
+    own = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(folder)
+    system.deleteOnExit(folder)
+    return os.path.join(own, "data")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
