@@ -9,8 +9,8 @@ from quire.llm.contamination import contaminated_documents
 from quire.llm.exact_copies import exact_copies
 from quire.llm.ngram_join import similar_groups
 from quire.llm.packing import packed_texts
-from quire.llm.tables import scratch_folder
 from quire.llm.toxicity import scored_texts
+from quire.session import work_dir
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents under ``sf_dir``; each one's result is written and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_folder(spark, name.replace(" ", "-"))
+        path = work_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -21,8 +21,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.tables import documents, scratch_folder, stored
+from quire.llm.tables import documents, stored
 from quire.llm.wordhash import hashed_words, mix
+from quire.session import work_dir
 
 #: Words that a task counts, and scores, at a time.
 COUNTED_WORDS, SCORED_WORDS = 1_000_000, 400_000
@@ -149,7 +150,7 @@ def _discounts(n: list[int]) -> tuple[float, float, float]:
 def train(docs: DataFrame, text: str = "text", shards: int | None = None) -> Model:
     """Count ``docs`` and write their model; null texts count as empty, which is one end token."""
     spark = docs.sparkSession
-    folder = scratch_folder(spark, "bigrams")
+    folder = work_dir(spark, "bigrams")
     if shards is None:  # ranges of a few million pairs, however large the corpus
         size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
         shards = 1 << max(4, (size // 20_000_000).bit_length())
