@@ -54,9 +54,13 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
     key, the one with the smallest text stays.
     """
     messages = messages.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.min(text).alias("text"))
-    parts = stored(passages(messages, "id"), "passages")
+    # of what others wrote, the hash and the size are enough
+    parts = stored(passages(messages, "id").select(
+        "id", "place", "level", "hash", F.octet_length("passage").alias("size"),
+        F.when(F.col("level") == 0, F.col("passage")).alias("passage"),
+    ), "passages")
     written = parts.where("level = 0").groupBy("hash").agg(F.min("id").alias("author"))
-    quoted = parts.where("level = 1").select("id", "hash", F.octet_length("passage").alias("size"))
+    quoted = parts.where("level = 1").select("id", "hash", "size")
     answers = (
         quoted.join(written, "hash").where("author < id")
         .groupBy("id", "author").agg(F.sum("size").alias("size"))
