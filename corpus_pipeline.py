@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,34 +10,54 @@ from quire.llm.contamination import contaminated_documents
 from quire.llm.exact_copies import exact_copies
 from quire.llm.ngram_join import similar_groups
 from quire.llm.packing import packed_texts
+from quire.llm.tables import stored
 from quire.llm.toxicity import scored_texts
 from quire.session import work_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; documents without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _rows(docs: DataFrame) -> DataFrame:
+    """Every document as ``doc`` with its own ``row`` number.
+
+    Ids may be null or repeated, so rows are told apart by their place in their
+    file, which is the same at every reading.  Documents that do not come
+    straight from files are written first.
+    """
+    row = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row")
+    try:
+        return docs.select(F.struct("*").alias("doc"), row)
+    except AnalysisException:
+        return stored(docs, "documents").select(F.struct("*").alias("doc"), row)
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents in ``rows`` whose number is not in ``dropped``."""
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic, by a model of the labels under ``sf_dir``."""
-    return _without(docs, scored_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("score >= 0.5"))
+    rows, labels = _rows(docs), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return _without(rows, scored_texts(rows.select("row", "doc.doc_id", "doc.text"), labels, "row").where("score >= 0.5"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text: the one with the largest id."""
-    return _without(docs, exact_copies(docs).where("NOT kept"))
+    rows = _rows(docs)
+    copies = exact_copies(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text"))
+    return _without(rows, copies.where("NOT kept").select("doc_id.row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    return _without(docs, similar_groups(docs).where("doc_id <> component_id"))
+    rows = _rows(docs)
+    groups = similar_groups(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text"))
+    return _without(rows, groups.where("doc_id.row <> component_id.row").select("doc_id.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not repeat the benchmark under ``sf_dir``."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, contaminated_documents(docs, benchmark).where("contaminated"))
+    rows, benchmark = _rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(rows, contaminated_documents(rows.select("row", "doc.text"), benchmark, "row").where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -118,10 +118,10 @@ def contamination(
 CONTAMINATED_SHARE = 20
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """Judge ``docs`` against ``benchmark``: contaminated from one hit word in twenty."""
-    return contamination(docs, benchmark).select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    return contamination(docs, benchmark, key).select(
+        key, "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (CONTAMINATED_SHARE * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )

@@ -19,15 +19,10 @@ def _hash(passage: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.lower(passage), r"\s+", " ")))
 
 
-def passages(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
-    """Cut messages into passages (key, place, level, passage, hash).
-
-    A passage is a run of lines with the same number of ``>`` marks; blank lines
-    end it.  Level 0 is the message's own text.  Null and blank texts have none.
-    """
-    lines = F.split(F.coalesce(text, F.lit("")), r"\r?\n")
+def _cut(text: Column) -> Column:
+    """The passages of a text in order, each as (level, passage, hash, size)."""
     marks = r"^((?:\s?>)*)\s?(.*)$"
-    parsed = F.transform(lines, lambda line: F.struct(
+    parsed = F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda line: F.struct(
         F.char_length(F.regexp_replace(F.regexp_extract(line, marks, 1), r"\s", "")).alias("level"),
         F.regexp_extract(line, marks, 2).alias("line"),
     ))
@@ -35,12 +30,26 @@ def passages(messages: DataFrame, key: str = "message_id", text: str = "text") -
     tagged = F.transform(parsed, lambda p: F.when(F.trim(p["line"]) == "", F.lit("")).otherwise(
         F.concat(p["level"].cast("string"), F.lit("\u0001"), p["line"])
     ))
-    joined = F.array_join(tagged, "\n")
-    runs = F.regexp_extract_all(joined, F.lit("(?:^|\n)((\\d+)\u0001[^\n]*(?:\n\\2\u0001[^\n]*)*)"), F.lit(1))
-    rows = messages.select(key, F.posexplode(runs).alias("place", "run"))
-    level = F.substring_index("run", "\u0001", 1).cast("int")
-    passage = F.regexp_replace("run", "(^|\n)\\d+\u0001", "$1")
-    return rows.select(key, "place", level.alias("level"), passage.alias("passage")).withColumn("hash", _hash(F.col("passage")))
+    runs = F.regexp_extract_all(
+        F.array_join(tagged, "\n"), F.lit("(?:^|\n)((\\d+)\u0001[^\n]*(?:\n\\2\u0001[^\n]*)*)"), F.lit(1)
+    )
+    split = F.transform(runs, lambda run: F.struct(
+        F.substring_index(run, "\u0001", 1).cast("int").alias("level"),
+        F.regexp_replace(run, "(^|\n)\\d+\u0001", "$1").alias("passage"),
+    ))
+    return F.transform(split, lambda p: F.struct(
+        p["level"].alias("level"), p["passage"].alias("passage"), _hash(p["passage"]).alias("hash"),
+        F.octet_length(p["passage"]).alias("size"),
+    ))
+
+
+def passages(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
+    """Cut messages into passages (key, place, level, passage, hash, size).
+
+    A passage is a run of lines with the same number of ``>`` marks; blank lines
+    end it.  Level 0 is the message's own text.  Null and blank texts have none.
+    """
+    return messages.select(key, F.posexplode(_cut(F.col(text))).alias("place", "part")).select(key, "place", "part.*")
 
 
 def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
@@ -51,31 +60,27 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
     ``turn`` (place in the conversation: shallow replies first, then by key) and
     ``own_text`` without quotes.  A passage that many messages wrote belongs to
     the first of them.  Rows without a key are left out; of rows with the same
-    key, the one with the smallest text stays.
+    key, the one whose own text sorts first stays.
     """
-    messages = messages.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.min(text).alias("text"))
-    # of what others wrote, the hash and the size are enough
-    parts = stored(passages(messages, "id").select(
-        "id", "place", "level", "hash", F.octet_length("passage").alias("size"),
-        F.when(F.col("level") == 0, F.col("passage")).alias("passage"),
-    ), "passages")
-    written = parts.where("level = 0").groupBy("hash").agg(F.min("id").alias("author"))
-    quoted = parts.where("level = 1").select("id", "hash", "size")
+    # messages are cut where they are read: of what others wrote, only hashes and sizes move on
+    parts = messages.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), _cut(F.col(text)).alias("parts"))
+    level = lambda n: F.filter("parts", lambda p: p["level"] == n)
+    cut = stored(
+        parts.select("id", F.struct(
+            F.array_join(F.transform(level(0), lambda p: p["passage"]), "\n\n").alias("own_text"),
+            F.transform(level(0), lambda p: p["hash"]).alias("said"),
+            F.transform(level(1), lambda p: F.struct(p["hash"].alias("hash"), p["size"].alias("size"))).alias("quoted"),
+        ).alias("message")).groupBy("id").agg(F.min("message").alias("message")).select("id", "message.*"),
+        "messages",
+    )
+    written = cut.select("id", F.explode("said").alias("hash")).groupBy("hash").agg(F.min("id").alias("author"))
     answers = (
-        quoted.join(written, "hash").where("author < id")
+        cut.select("id", F.explode("quoted").alias("quote")).select("id", "quote.*")
+        .join(written, "hash").where("author < id")
         .groupBy("id", "author").agg(F.sum("size").alias("size"))
         .groupBy("id").agg(F.max_by("author", F.struct("size", "author")).alias("answers"))
     )
-    own = (
-        parts.where("level = 0").groupBy("id")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "passage"))).alias("own"))
-        .select("id", F.array_join(F.transform("own", lambda p: p["passage"]), "\n\n").alias("own_text"))
-    )
-    linked = stored(
-        messages.select("id").join(answers, "id", "left").join(own, "id", "left")
-        .select("id", "answers", F.coalesce("own_text", F.lit("")).alias("own_text")),
-        "answers",
-    )
+    linked = stored(cut.select("id").join(answers, "id", "left"), "answers")
     # each round doubles how far every message sees towards the first one
     up = linked.select("id", F.coalesce("answers", "id").alias("top"), F.col("answers").isNotNull().cast("int").alias("depth"))
     while True:
@@ -89,7 +94,7 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
         up = up.drop("moved")
     placed = positions(up.select("id", "top", "depth"), ["top", "depth", "id"], "at", "turns")
     starts = placed.groupBy("top").agg(F.min("at").alias("first"))
-    return placed.join(starts, "top").join(linked, "id").select(
+    return placed.join(starts, "top").join(linked, "id").join(cut.select("id", "own_text"), "id").select(
         F.col("id").alias(key), "answers", F.col("top").alias("conversation"), "depth",
         (F.col("at") - F.col("first")).alias("turn"), "own_text",
     )

@@ -227,9 +227,9 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % 5 == 0
 
 
-def scored_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score ``docs`` by the labels that are not held out."""
-    return score(docs, train(docs, labels.where(~held_out())))
+def scored_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Score ``docs`` by the labels that are not held out; ``key`` names the rows of the result."""
+    return score(docs, train(docs, labels.where(~held_out())), key)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
