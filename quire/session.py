@@ -66,6 +66,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give the folder ``source`` the unused name ``target`` on the same file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    system = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.rename(path(source), path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def spread(df, minimum: int | None = None):
     """Repartition ``df`` only when it has fewer partitions than the cluster can run.
 

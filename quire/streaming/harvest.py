@@ -15,7 +15,7 @@ Each micro-batch (``foreachBatch``):
    pages in ``<state>/emitted``.
 
 Every write goes to its own ``batch_id=<n>`` folder.  A batch re-run after
-a failure skips folders its earlier attempt already committed (their
+a failure skips folders its earlier attempt already completed (their
 content is deterministic) and writes the rest, so output is exactly once
 and no committed file is ever replaced or removed.  No watermark is used:
 late rows are never dropped.
@@ -23,28 +23,37 @@ late rows are never dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quire.functions import pages as P
 from quire.operators import harvest as H
-from quire.session import path_exists, spread
+from quire.session import move, path_exists, spread
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<path>/batch_id=<n>`` unless already committed."""
+    """Write one micro-batch's rows to ``<path>/batch_id=<n>`` unless already there.
+
+    Each attempt writes to a hidden folder of its own, which gets its final name
+    once it is complete, so readers never see part of a batch.
+    """
     target = f"{path}/batch_id={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if path_exists(df.sparkSession, target):
         return
-    df.write.mode("append").parquet(target)
-
+    attempt = f"{path}/_attempts/{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    move(df.sparkSession, attempt, target)
 
 
 def _before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """State written by earlier batches (empty before the first)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+    written = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    return written.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 _EMITTED_SCHEMA = "fetch_id bigint"

@@ -90,3 +90,12 @@ def test_harvest_stream_equals_batch_and_replays_once(spark, odd):
     got = spark_rows(SH.read_harvest(spark, f"{base}/sink").select(*cols))
     want = spark_rows(H.harvested_records(pages).select(*cols))
     assert got == want
+
+
+def test_an_attempt_that_broke_off_is_not_read(spark, tmp_path):
+    path, rows = f"{tmp_path}/sink", spark.range(10).select(F.col("id").alias("fetch_id"))
+    rows.write.parquet(f"{path}/_attempts/broken")
+    assert SH._before(spark, path, 1, "fetch_id bigint").count() == 0
+    for _ in range(2):
+        SH.write_batch(rows, path, 0)
+    assert spark.read.parquet(path).count() == SH._before(spark, path, 1, "fetch_id bigint").count() == 10
