@@ -145,15 +145,23 @@ def _shared_columns(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({name: np.ascontiguousarray(rows[name][keep]) for name in _POSTING.names})
 
 
+def _rest(percent: int) -> Column:
+    """The most that a pair can share besides the columns that both have posted.
+
+    Of the set whose posted columns end first in the common order, the other has
+    posted all that they share; only columns that the first left out can be added.
+    """
+    return F.greatest(*(F.ceil(F.col(c) * percent / 100) - 1 for c in ("a_size", "b_size")))
+
+
 def _bound(percent: int) -> Column:
     """Whether the counted overlap of a pair can still reach the similarity."""
-    rest = F.greatest(*(F.ceil(F.col(c) * percent / 100) - 1 for c in ("a_size", "b_size")))
-    return (F.col("overlap") + rest) * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+    return (F.col("overlap") + _rest(percent)) * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
 
 
 def _possible(percent: int) -> Column:
-    """Whether the smaller of what two sets can share would be enough for the similarity."""
-    most = F.least("a_size", "b_size", "a_reach", "b_reach")
+    """Whether two sets could reach the similarity if they had all the columns in common that either shares with any set."""
+    most = F.least("a_size", "b_size", F.least("a_columns", "b_columns") + _rest(percent))
     return most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
 
 
@@ -233,18 +241,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     )
 
     # large groups first: each column links its nodes to the one that shares most of its columns
-    # a set's overlap with any other is at most its size without the rare columns that it has alone
-    alone = shared.groupBy("node").agg(
-        (F.count("*") / F.max("size")).alias("share"),
-        (F.ceil(F.max("size") * percent / 100) - 1 + F.count("*")).alias("reach"),
-    )
-    shared = stored(shared.join(alone, "node"), "columns")
-    hubs = shared.groupBy("shingle").agg(F.max(F.struct("share", "node", "size", "reach")).alias("hub"))
+    counts = shared.groupBy("node").agg((F.count("*") / F.max("size")).alias("share"), F.count("*").alias("columns"))
+    shared = stored(shared.join(counts, "node"), "columns")
+    hubs = shared.groupBy("shingle").agg(F.max(F.struct("share", "node", "size", "columns")).alias("hub"))
     spokes = (
         shared.join(hubs, "shingle").where("node <> hub.node")
         .select(
-            F.col("hub.node").alias("a"), F.col("hub.size").alias("a_size"), F.col("hub.reach").alias("a_reach"),
-            F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("reach").alias("b_reach"),
+            F.col("hub.node").alias("a"), F.col("hub.size").alias("a_size"), F.col("hub.columns").alias("a_columns"),
+            F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("columns").alias("b_columns"),
         )
         .where(_possible(percent))
         .groupBy("a", "b").agg(F.count("*").alias("overlap"), F.max("a_size").alias("a_size"), F.max("b_size").alias("b_size"))
@@ -264,11 +268,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     )
     mixed = placed.join(main, "shingle")
     left = mixed.where("component <> main").select(
-        "shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("reach").alias("a_reach"),
+        "shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("columns").alias("a_columns"),
         F.col("component").alias("a_component"),
     )
     right = mixed.select(
-        "shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("reach").alias("b_reach"),
+        "shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("columns").alias("b_columns"),
         F.col("component").alias("b_component"),
         (F.col("component") == F.col("main")).alias("b_main"),
     )

@@ -61,6 +61,18 @@ def test_variants_of_one_text_and_a_shared_passage(spark):
     assert got == brute_force(rows)
 
 
+def test_added_text_that_ranks_before_the_old(spark):
+    rng = random.Random(7)
+    word = lambda size: "".join(rng.choices("abcdefghij", k=size))
+    rows = []
+    for copies in (1, 200):  # shingles of many copies count as common, and longer ones come first
+        for added in (40, 60, 80, 96, 104):
+            text = " ".join(word(6) for _ in range(400))
+            rows += [(len(rows) + i, text) for i in range(copies)]
+            rows.append((len(rows), text + " " + " ".join(word(14) for _ in range(added))))
+    assert result(similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     rows = [
         (9, None), (8, ""), (7, " \t\n"), (6, "one"), (5, "ONE "), (4, "one two"), (3, "é É"), (2, "É é"),
