@@ -1,9 +1,11 @@
 """Conversations rebuilt from messages that quote each other.
 
 Quoted passages are taken out of each message with their nesting level,
-normalised and hashed, and joined to the message that first wrote them.  A
-message answers the one that it quotes most at the outermost level; following
-those answers gives conversations in reply order, without the quotes.
+normalised and hashed, and joined to a message that wrote them.  Where several
+did, the deeper quotes tell which one is meant: they repeat what that message
+quoted itself.  A message answers the one that it quotes most at the outermost
+level; following those answers gives conversations in reply order, without the
+quotes.
 """
 
 from __future__ import annotations
@@ -43,6 +45,29 @@ def _cut(text: Column) -> Column:
     ))
 
 
+def _units(level: int) -> Column:
+    """What ``parts`` hold at a level: each passage, and all of them as one."""
+    own = F.filter("parts", lambda p: p["level"] == level)
+    whole = F.struct(
+        F.xxhash64(F.transform(own, lambda p: p["hash"])).alias("unit"),
+        F.aggregate(own, F.lit(0), lambda n, p: n + p["size"]).alias("size"), F.lit(True).alias("whole"),
+    )
+    each = F.transform(own, lambda p: F.struct(p["hash"].alias("unit"), p["size"].alias("size"), F.lit(False).alias("whole")))
+    return F.filter(F.concat(each, F.array(whole)), lambda u: u["size"] > 0)
+
+
+def _contexts(level: int) -> Column:
+    """Hashes of what ``parts`` quote deeper than a level: of nothing, of one level more each, and of all with its end."""
+    deeper = F.filter(F.transform("parts", lambda p: p["level"]), lambda n: n > level)
+    return F.aggregate(
+        F.array_sort(F.array_distinct(deeper)), F.array(F.lit(0).cast("long")),
+        lambda seen, n: F.concat(seen, F.array(F.xxhash64(
+            F.element_at(seen, -1), F.transform(F.filter("parts", lambda p: p["level"] == n), lambda p: p["hash"])
+        ))),
+        lambda seen: F.concat(seen, F.array(F.xxhash64(F.element_at(seen, -1), F.lit("end")))),
+    )
+
+
 def passages(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
     """Cut messages into passages (key, place, level, passage, hash, size).
 
@@ -59,26 +84,34 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
     quotes, else null), ``conversation`` (key of its first message), ``depth``,
     ``turn`` (place in the conversation: shallow replies first, then by key) and
     ``own_text`` without quotes.  A passage that many messages wrote belongs to
-    the first of them.  Rows without a key are left out; of rows with the same
-    key, the one whose own text sorts first stays.
+    the one whose own quotes agree deepest with the quotes below the passage, and
+    to the first of those that agree alike.  Rows without a key are left out; of
+    rows with the same key, the one whose own text sorts first stays.
     """
     # messages are cut where they are read: of what others wrote, only hashes and sizes move on
     parts = messages.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), _cut(F.col(text)).alias("parts"))
-    level = lambda n: F.filter("parts", lambda p: p["level"] == n)
+    own = F.filter("parts", lambda p: p["level"] == 0)
     cut = stored(
         parts.select("id", F.struct(
-            F.array_join(F.transform(level(0), lambda p: p["passage"]), "\n\n").alias("own_text"),
-            F.transform(level(0), lambda p: p["hash"]).alias("said"),
-            F.transform(level(1), lambda p: F.struct(p["hash"].alias("hash"), p["size"].alias("size"))).alias("quoted"),
+            F.array_join(F.transform(own, lambda p: p["passage"]), "\n\n").alias("own_text"),
+            F.transform(_units(0), lambda u: u["unit"]).alias("said"), _contexts(0).alias("said_to"),
+            _units(1).alias("quoted"), _contexts(1).alias("quoted_to"),
         ).alias("message")).groupBy("id").agg(F.min("message").alias("message")).select("id", "message.*"),
         "messages",
     )
-    written = cut.select("id", F.explode("said").alias("hash")).groupBy("hash").agg(F.min("id").alias("author"))
+    # one author for each passage and context, so that a common passage does not pair all who wrote and quoted it
+    written = (
+        cut.select("id", "said_to", F.explode("said").alias("unit"))
+        .select("id", F.explode("said_to").alias("context"), "unit")
+        .groupBy("unit", "context").agg(F.min("id").alias("author"))
+    )
     answers = (
-        cut.select("id", F.explode("quoted").alias("quote")).select("id", "quote.*")
-        .join(written, "hash").where("author < id")
-        .groupBy("id", "author").agg(F.sum("size").alias("size"))
-        .groupBy("id").agg(F.max_by("author", F.struct("size", "author")).alias("answers"))
+        cut.select("id", "quoted_to", F.posexplode("quoted").alias("place", "quote"))
+        .select("id", "place", "quote.*", F.posexplode("quoted_to").alias("depth", "context"))
+        .join(written, ["unit", "context"]).where("author < id")
+        .groupBy("id", "place").agg(F.max(F.struct("depth", "whole", "author", "size")).alias("best")).select("id", "best.*")
+        .groupBy("id", "author").agg(F.sum("size").alias("size"), F.max(F.struct("depth", "whole")).alias("match"))
+        .groupBy("id").agg(F.max_by("author", F.struct("size", "match", "author")).alias("answers"))
     )
     linked = stored(cut.select("id").join(answers, "id", "left"), "answers")
     # each round doubles how far every message sees towards the first one
