@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,8 +35,8 @@ _SPACED = re.compile(r"(?<![^\s.,!?])(?:[^\W_]|[@$!|+(*])(?:[ .\-_*](?:[^\W_]|[@
 #: Marks around a word; up to two of those that stand for letters may belong to it.
 _EDGES = re.compile(r"^[^\w$@|(+<]+|(?:([^\w])\1\1+|[^\w$@|+])+$")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
-#: Readings that a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Readings that a task remembers before it starts anew, and the longest word among them.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 64
 #: Lengths of the word beginnings that count beside whole words, so that inflected forms are told as one.
 STEMS = (3, 4, 5, 6, 7)
 #: Labelled texts that the classifier is fitted on at most, and words that it weighs.
@@ -71,7 +72,8 @@ class Decoder:
 
     def read(self, written: str, spaced: bool = False) -> str:
         """The likeliest letters behind ``written``."""
-        paths = {(0, 0): (0.0, "")}
+        # each path ends in a link to the one before it, so that its length costs nothing
+        paths: dict = {(0, 0): (0.0, None)}
         for run in re.finditer(r"(.)\1*", written, re.S):
             char, n = run[1], len(run[0])
             if spaced and char in " .-_*":
@@ -80,20 +82,26 @@ class Decoder:
                 options = [(char * n, 0.0)] if n < 3 else [(char, 0.0), (char * 2, 1.0)]
             elif char in DISGUISES:
                 options = [(x * min(n, 2), 0.0) for x in DISGUISES[char]]
+            elif char > "\x7f" and unicodedata.category(char)[0] in "LM":
+                options = [(run[0], 0.0)]
             else:
                 options = [(" ", 0.0)]
             after: dict = {}
-            for (a, b), (cost, text) in paths.items():
+            for (a, b), (cost, link) in paths.items():
                 for letters, price in options:
                     x, y, price = a, b, price + cost
                     for letter in letters:
-                        z = 0 if letter == " " else ord(letter) - 96
+                        z = ord(letter) - 96 if "a" <= letter <= "z" else 0
                         price += self.costs[x][y][z]
                         x, y = y, z
                     if (x, y) not in after or price < after[x, y][0]:
-                        after[x, y] = price, text + letters
+                        after[x, y] = price, (link, letters)
             paths = after
-        return min((cost + self.costs[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        (_, link), found = min(((cost + self.costs[a][b][0], link) for (a, b), (cost, link) in paths.items()), key=lambda p: p[0]), []
+        while link:
+            link, letters = link
+            found.append(letters)
+        return "".join(reversed(found))
 
     def word(self, written: str) -> str:
         """A lower-case word as read, without the marks around it."""
@@ -102,18 +110,17 @@ class Decoder:
             plain = core.isalpha() or not any("a" <= c <= "z" for c in core)
             if plain and not _REPEATED.search(core):
                 found = core
-            elif len(core) > 64 or not core.isascii():
-                found = core
             else:
                 found = self.read(_EDGES.sub("", written))
             if len(self.known) >= REMEMBERED_WORDS:
                 self.known.clear()
-            self.known[written] = found
+            if len(written) <= REMEMBERED_LENGTH:
+                self.known[written] = found
         return found
 
     def restore(self, text: str) -> str:
         """The whole text in lower case with its disguised words restored."""
-        text = _SPACED.sub(lambda m: self.read(m[0], spaced=True) if len(m[0]) < 128 else m[0], text.lower())
+        text = _SPACED.sub(lambda m: self.read(m[0], spaced=True), text.lower())
         return " ".join(map(self.word, text.split()))
 
     def words(self, text: str) -> set[str]:
@@ -121,9 +128,8 @@ class Decoder:
         text = text.lower()
         found = set(map(self.word, set(text.split())))
         for run in _SPACED.finditer(text):
-            if len(run[0]) < 128:
-                joined = self.read(re.sub(r"[ .\-_]", "", run[0]))
-                found |= {joined, joined[1:], *self.read(run[0], spaced=True).split()}  # the first letter may be a word
+            joined = self.read(re.sub(r"[ .\-_]", "", run[0]))
+            found |= {joined, joined[1:], *self.read(run[0], spaced=True).split()}  # the first letter may be a word
         return found
 
 
