@@ -5,7 +5,10 @@ itself, cut into blocks of columns.  Two sets of sizes n and m can only reach
 the similarity if they overlap in a number of shingles that follows from n and
 m, so of each set only the rarest columns are multiplied, and a pair whose
 accumulated count is below its bound is discarded.  What is left is compared
-on the full sets.
+on the full sets.  A sketch tells very common columns where a text is read; of
+the columns that a set then posts, the sets that hold each one are counted, and
+those with the most are left out.  So a passage that many texts quote makes no
+pairs of them unless it is most of what they say.
 
 Equal sets are one node of the graph, however many documents hold them.  Large
 groups of near copies are joined through their most central member first;
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.llm import counters
@@ -65,6 +68,20 @@ def _needed(size, percent: int):
     return -(-size * percent // 100)
 
 
+def _spare(needed):
+    """How many columns a set posts beyond those that a similar set must meet; as many, the most frequent, are left out again.
+
+    Neither this number nor what is never posted shrinks as sets grow, so a similar
+    pair still meets on a column: together they are less than the larger set needs.
+    """
+    return needed // 4
+
+
+def _left_out(percent: int) -> Column:
+    """The spare columns of a set, from its size."""
+    return F.floor(F.ceil(F.col("size") * percent / 100) / 4)
+
+
 def _node(found: np.ndarray) -> np.int64:
     """One hash for a whole set, equal for equal sets."""
     place = np.arange(1, len(found) + 1, dtype=np.uint64)
@@ -108,7 +125,8 @@ def _profiles(docs: DataFrame, key: str, text: str, width: int, percent: int, le
                 order = (level[_sketch_slot(found)].astype(np.uint64) << np.uint64(56)) | (
                     (np.uint64(255) - np.minimum(length, np.uint64(255))) << np.uint64(48)
                 ) | (found >> np.uint64(16))
-                own = np.empty(len(found) - _needed(len(found), percent) + 1, _POSTING)
+                needed = _needed(len(found), percent)
+                own = np.empty(len(found) - needed + 1 + _spare(needed), _POSTING)
                 own["shingle"] = found[np.argsort(order, kind="stable")[: len(own)]].view(np.int64)
                 own["node"], own["size"] = node, len(found)
                 rare.append(own)
@@ -134,22 +152,25 @@ def _profiles(docs: DataFrame, key: str, text: str, width: int, percent: int, le
 
 
 def _shared_columns(key: tuple, table: pa.Table) -> pa.Table:
-    """The columns of one block that at least two nodes have."""
+    """The columns of one block that at least two nodes have, and how many have each."""
     rows = np.concatenate([_unpacked(key[0].as_py(), x.as_buffer()) for x in table["postings"]])
     rows = rows[np.lexsort((rows["node"], rows["shingle"]))]
     new = np.ones(len(rows), bool)
     new[1:] = (rows["shingle"][1:] != rows["shingle"][:-1]) | (rows["node"][1:] != rows["node"][:-1])
     rows = rows[new]
-    same = rows["shingle"][1:] == rows["shingle"][:-1]
-    keep = np.append(same, False) | np.insert(same, 0, False)
-    return pa.table({name: np.ascontiguousarray(rows[name][keep]) for name in _POSTING.names})
+    first = np.flatnonzero(np.append(True, rows["shingle"][1:] != rows["shingle"][:-1]))
+    times = np.diff(np.append(first, len(rows)))
+    nodes = np.repeat(times, times)
+    shared = {name: np.ascontiguousarray(rows[name][nodes > 1]) for name in _POSTING.names}
+    return pa.table({**shared, "nodes": nodes[nodes > 1]})
 
 
 def _rest(percent: int) -> Column:
-    """The most that a pair can share besides the columns that both have posted.
+    """The most that a pair can share besides the columns that both have kept.
 
     Of the set whose posted columns end first in the common order, the other has
-    posted all that they share; only columns that the first left out can be added.
+    posted all that they share there; so only columns that the first never posted can
+    be added, and likewise those that one of them left out as frequent.
     """
     return F.greatest(*(F.ceil(F.col(c) * percent / 100) - 1 for c in ("a_size", "b_size")))
 
@@ -234,15 +255,17 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     levels = spark.sparkContext.broadcast(levels)
     profiles = stored(_profiles(docs, key, text, width, percent, levels, blocks), "profiles")
     rows = profiles.where("block IS NULL").select("id", "size", "node")
-    shared = stored(
-        profiles.where("block IS NOT NULL").select("block", "postings").groupBy("block")
-        .applyInArrow(_shared_columns, "shingle long, node long, size int"),
-        "columns",
+    posted = profiles.where("block IS NOT NULL").select("block", "postings").groupBy("block").applyInArrow(
+        _shared_columns, "shingle long, node long, size int, nodes long"
     )
+    frequent = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("nodes"), "shingle"))
+    kept = posted.withColumn("place", frequent).where(F.col("place") > _left_out(percent))
+    columns = F.count("*").over(Window.partitionBy("node"))
 
     # large groups first: each column links its nodes to the one that shares most of its columns
-    counts = shared.groupBy("node").agg((F.count("*") / F.max("size")).alias("share"), F.count("*").alias("columns"))
-    shared = stored(shared.join(counts, "node"), "columns")
+    shared = stored(
+        kept.select("shingle", "node", "size", columns.alias("columns"), (columns / F.col("size")).alias("share")), "columns"
+    )
     hubs = shared.groupBy("shingle").agg(F.max(F.struct("share", "node", "size", "columns")).alias("hub"))
     spokes = (
         shared.join(hubs, "shingle").where("node <> hub.node")
