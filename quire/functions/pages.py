@@ -1,303 +1,63 @@
-"""Search-result pages: the declared XML schema and per-record accessors.
+"""Column functions for search-result pages and the records on them.
 
-A 200 response body looks like ``<MetaData><inputData/><outputData><result>
-<total>N</total></result><record/>...</outputData></MetaData>``.  Bodies are
-parsed with Spark's ``from_xml`` against a declared schema (attributes as
-``@name``, text beside attributes as ``#text``); a body that is not
-well-formed lands in a corrupt-record column instead of failing the job.
-
-In the typed parse an absent element is NULL and an empty one a struct of
-NULLs (or ``''`` for a plain string field), the reverse of the store's
-rules for the record fields.  The helpers here convert once, so callers see
-the store's meaning (absent ``''``, empty NULL), and strip text of Unicode
-white space.  :func:`record_document` turns a parsed record back into the
-store's JSON document.
+A body of a successful response looks like ``<MetaData><inputData/><outputData>
+<result><total>N</total></result><record/>...</outputData></MetaData>``.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quire.functions.markup import PageReader, elements
 from quire.functions.text import ustrip
 
-_S = T.StringType()
-
-
-def _text_items(*attrs: str) -> T.ArrayType:
-    fields = [T.StructField("#text", _S)] + [T.StructField(f"@{a}", _S) for a in attrs]
-    return T.ArrayType(T.StructType(fields))
-
-
-def _text_element(*attrs: str) -> T.StructType:
-    return T.StructType([T.StructField("#text", _S)] + [T.StructField(f"@{a}", _S) for a in attrs])
-
-
-#: One ``record`` element with every element and attribute the service sends.
-#: Text elements are structs (``#text`` plus attributes), so an attribute such
-#: as ``journal-name/@lang`` is kept, and an empty element (all fields NULL)
-#: stays distinguishable from an absent one (NULL).
-RECORD_SCHEMA = T.StructType([
-    T.StructField("journalInfo", T.StructType([
-        T.StructField("@journal-id", _S),
-        T.StructField("journal-name", _text_element("lang")),
-        T.StructField("publisher-name", _text_element("lang")),
-        T.StructField("pub-year", _text_element("lang")),
-    ])),
-    T.StructField("articleInfo", T.StructType([
-        T.StructField("@article-id", _S),
-        T.StructField("article-categories", _text_element("lang")),
-        T.StructField("title-group", T.StructType([T.StructField("article-title", _text_items("lang"))])),
-        T.StructField("abstract-group", T.StructType([T.StructField("abstract", _text_items("lang"))])),
-        T.StructField("author-group", T.StructType([
-            T.StructField("author", _text_items("english")),
-            T.StructField("note", _S),
-        ])),
-    ])),
-])
+RECORDS = "array<struct<article_id:string,doc:string>>"
+PAGE = f"usable boolean, total string, records {RECORDS}"
 
-#: A record schema that keeps only the article id: enough to count records
-#: or read totals without materialising record contents.
-RECORD_ID_SCHEMA = T.StructType([
-    T.StructField("articleInfo", T.StructType([T.StructField("@article-id", _S)])),
-])
 
-CORRUPT = "_corrupt_record"
+def _arrow(schema: str) -> pa.DataType:
+    from pyspark.sql.pandas.types import to_arrow_type
 
+    return to_arrow_type(T._parse_datatype_string(schema))
 
-def page_schema(record: T.StructType = RECORD_SCHEMA) -> T.StructType:
-    """Schema of a whole response page; pass a wider ``record`` to keep more."""
-    return T.StructType([
-        T.StructField("outputData", T.StructType([
-            T.StructField("result", T.StructType([T.StructField("total", _S)])),
-            T.StructField("record", T.ArrayType(record)),
-        ])),
-        T.StructField(CORRUPT, _S),
-    ])
 
+def parse_page(body: Column, whole: bool = True) -> Column:
+    """Read a page into ``struct<usable, total, records>``; each record has its article id and document.
 
-XML_OPTIONS = {
-    "attributePrefix": "@",
-    "valueTag": "#text",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-}
-
-# Root element check: from_xml reads any root, the service's is MetaData.
-_ROOT = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<MetaData[\s/>]"
-_OUTPUT = r"<outputData[\s/>]"
-
-
-def _element_names(schema: T.StructType, attributes: bool = False) -> set[str]:
-    """Declared element names, or (``attributes=True``) declared attribute names."""
-    names: set[str] = set()
-    for f in schema.fields:
-        if attributes and f.name.startswith("@"):
-            names.add(f.name[1:])
-        elif not attributes and not f.name.startswith(("@", "#", "_")):
-            names.add(f.name)
-        t = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType
-        if isinstance(t, T.StructType):
-            names |= _element_names(t, attributes)
-    return names
-
+    A page that is not well-formed, or lacks the service's root or output element,
+    is not usable and has no records.  With ``whole=False``, documents are left NULL.
+    """
+    kind = _arrow(PAGE)
 
-def case_guard(body: Column, schema: T.StructType) -> Column:
-    """Rename tags and attributes that match a declared name only when case is ignored.
+    @F.arrow_udf(PAGE)
+    def read(bodies: pa.Array) -> pa.Array:
+        rows = []
+        for body in bodies:
+            page = PageReader(body.as_py(), whole)
+            rows.append((page.usable, page.total, [{"article_id": a, "doc": d} for a, d in page.records]))
+        columns = zip(*rows) if rows else ([], [], [])
+        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind))
 
-    Spark matches XML element and attribute names to schema fields without
-    regard to case, while XML names are case-sensitive: ``<Record>`` is not
-    ``<record>`` and ``LANG=`` is not ``lang=``.  Such names get an ``x-``
-    prefix so they no longer match.  Both patterns only reach inside a tag
-    (after an unescaped ``<`` and before the next ``>``), so text is untouched.
-    """
-    names = "|".join(sorted(_element_names(schema), key=len, reverse=True))
-    tags = rf"<(/?)(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
-    attrs = "|".join(sorted(_element_names(schema, attributes=True), key=len, reverse=True))
-    attributes = rf"(<[A-Za-z][^<>]*?\s)(?!(?:{attrs})\s*=)((?i:{attrs}))(?=\s*=)"
-    return F.regexp_replace(F.regexp_replace(body, tags, "<$1x-$2"), attributes, "$1x-$2")
+    # filters on the result must not make Spark read the page once more
+    return read.asNondeterministic()(body)
 
 
-def parse_page(body: Column, record: T.StructType = RECORD_SCHEMA) -> Column:
-    """Parse a body into ``struct<outputData, _corrupt_record>`` (tag case respected)."""
-    schema = page_schema(record)
-    return F.from_xml(case_guard(body, schema), schema, XML_OPTIONS)
+def record_elements(doc: Column) -> Column:
+    """Every element and attribute of a record's document as ``array<struct<path, value>>``."""
+    schema = "array<struct<path:string,value:string>>"
+    kind = _arrow(schema)
 
+    @F.arrow_udf(schema)
+    def read(docs: pa.Array) -> pa.Array:
+        return pa.array([None if d is None else [{"path": p, "value": v} for p, v in elements(d)] for d in docs.to_pylist()], kind)
 
-def is_usable_xml(body: Column, page: Column) -> Column:
-    """Well-formed XML whose root is ``MetaData`` containing ``outputData``."""
-    return F.coalesce(
-        body.isNotNull()
-        & page[CORRUPT].isNull()
-        & body.rlike("(?s)" + _ROOT)
-        & (page["outputData"].isNotNull() | body.rlike(_OUTPUT)),
-        F.lit(False),
-    )
+    return read(doc)
 
 
 def integer_text(s: Column) -> Column:
     """An optionally signed decimal integer in ``s`` (stripped), else NULL."""
     t = ustrip(s)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
-
-
-def _attrs_present(node: Column, attrs: list[str]) -> Column:
-    present = F.lit(False)
-    for a in attrs:
-        present = present | node[f"@{a}"].isNotNull()
-    return present
-
-
-def field(node: Column, attrs: tuple[str, ...] = ("lang",)) -> Column:
-    """A text element under the store's rule: absent ``''``, empty NULL, else stripped text.
-
-    An element with attributes but no text is an object without ``#text``,
-    which also reads as ``''``.
-    """
-    t = ustrip(node["#text"])
-    return (
-        F.when(node.isNull(), F.lit(""))
-        .when(t != "", t)
-        .when(_attrs_present(node, list(attrs)), F.lit(""))
-        .otherwise(F.lit(None).cast("string"))
-    )
-
-
-def _item_is_empty(item: Column, attrs: list[str]) -> Column:
-    empty = item["#text"].isNull() | (ustrip(item["#text"]) == "")
-    for a in attrs:
-        empty = empty & item[f"@{a}"].isNull()
-    return empty
-
-
-def _single_empty(items: Column, attrs: list[str]) -> Column:
-    """A lone empty element, which the store keeps as a JSON null."""
-    return (F.size(items) == 1) & _item_is_empty(F.get(items, 0), attrs)
-
-
-def authors(rec: Column) -> Column:
-    """The record's author strings, as the store's author rule gives them.
-
-    No group, or an empty one -> NULL; a group with other content but no
-    ``author`` -> ``['']``; a lone empty ``author`` -> ``[]``; otherwise
-    each element's stripped text, ``''`` when it has none.
-    """
-    group = rec["articleInfo"]["author-group"]
-    items = group["author"]
-    return (
-        F.when(group.isNull(), F.lit(None).cast("array<string>"))
-        .when(items.isNull() & group["note"].isNotNull(), F.array(F.lit("")))
-        .when(items.isNull(), F.lit(None).cast("array<string>"))
-        .when(_single_empty(items, ["english"]), F.array().cast("array<string>"))
-        .otherwise(F.transform(items, lambda x: F.coalesce(ustrip(x["#text"]), F.lit(""))))
-    )
-
-
-def lang_items(items: Column) -> Column:
-    """Title or abstract elements as ``array<struct<lang, text>>``.
-
-    Missing key or empty group -> NULL; a lone empty element -> NULL; an
-    element without text has text NULL.
-    """
-    def item(x: Column) -> Column:
-        t = ustrip(x["#text"])
-        return F.struct(x["@lang"].alias("lang"), F.when(t != "", t).alias("text"))
-
-    return F.when(
-        items.isNull() | _single_empty(items, ["lang"]),
-        F.lit(None).cast("array<struct<lang:string,text:string>>"),
-    ).otherwise(F.transform(items, item))
-
-
-def record_fields(rec: Column) -> dict[str, Column]:
-    """The typed record columns of one parsed record element, by name."""
-    ji, ai = rec["journalInfo"], rec["articleInfo"]
-    return {
-        "journal_name": field(ji["journal-name"]),
-        "publisher_name": field(ji["publisher-name"]),
-        "pub_year": field(ji["pub-year"]),
-        "article_categories": field(ai["article-categories"]),
-        "titles": lang_items(ai["title-group"]["article-title"]),
-        "abstracts": lang_items(ai["abstract-group"]["abstract"]),
-        "authors": authors(rec),
-    }
-
-
-def record_columns(rec: Column) -> list[Column]:
-    """The typed record columns of one parsed record element."""
-    return [c.alias(name) for name, c in record_fields(rec).items()]
-
-
-# --------------------------------------------------------------------------
-# Records as store documents
-
-
-def _vnull() -> Column:
-    return F.parse_json(F.lit("null"))
-
-
-def _object(entries: list[tuple[str, Column]]) -> Column:
-    """A JSON object of the entries whose value is not SQL NULL (absent keys are left out)."""
-    m = F.create_map(*[x for k, v in entries for x in (F.lit(k), v)])
-    return F.to_variant_object(F.map_filter(m, lambda _k, v: v.isNotNull()))
-
-
-def _text_node(node: Column, attrs: list[str]) -> Column:
-    """A text element: absent NULL, empty JSON null, text only a string, else an object."""
-    t = ustrip(node["#text"])
-    has_text = F.coalesce(t != "", F.lit(False))
-    has_attrs = _attrs_present(node, attrs)
-    obj = _object([(f"@{a}", node[f"@{a}"].cast("variant")) for a in attrs] + [("#text", F.when(has_text, t).cast("variant"))])
-    return (
-        F.when(node.isNull(), F.lit(None).cast("variant"))
-        .when(has_attrs, obj)
-        .when(has_text, t.cast("variant"))
-        .otherwise(_vnull())
-    )
-
-
-def _repeated(items: Column, attrs: list[str]) -> Column:
-    """Repeated elements: a list when there are several, the element itself when one."""
-    values = F.transform(items, lambda x: F.coalesce(_text_node(x, attrs), _vnull()))
-    return (
-        F.when(items.isNull(), F.lit(None).cast("variant"))
-        .when(F.size(items) == 1, F.get(values, 0))
-        .otherwise(F.to_variant_object(values))
-    )
-
-
-def _container(node: Column, entries: list[tuple[str, Column]]) -> Column:
-    """An element holding other elements: absent NULL, with no content JSON null."""
-    any_child = F.lit(False)
-    for _, v in entries:
-        any_child = any_child | v.isNotNull()
-    return F.when(node.isNull(), F.lit(None).cast("variant")).when(any_child, _object(entries)).otherwise(_vnull())
-
-
-def record_document(rec: Column) -> Column:
-    """One record element as the store's JSON document.
-
-    Attributes become ``@name``, text beside attributes ``#text``, repeated
-    elements lists, a single element a plain value, an empty element
-    ``null``; absent elements are left out.  Text is stripped.
-    """
-    ji, ai = rec["journalInfo"], rec["articleInfo"]
-    journal = _container(ji, [
-        ("@journal-id", ji["@journal-id"].cast("variant")),
-        ("journal-name", _text_node(ji["journal-name"], ["lang"])),
-        ("publisher-name", _text_node(ji["publisher-name"], ["lang"])),
-        ("pub-year", _text_node(ji["pub-year"], ["lang"])),
-    ])
-    tg, ag, au = ai["title-group"], ai["abstract-group"], ai["author-group"]
-    article = _container(ai, [
-        ("@article-id", ai["@article-id"].cast("variant")),
-        ("article-categories", _text_node(ai["article-categories"], ["lang"])),
-        ("title-group", _container(tg, [("article-title", _repeated(tg["article-title"], ["lang"]))])),
-        ("abstract-group", _container(ag, [("abstract", _repeated(ag["abstract"], ["lang"]))])),
-        ("author-group", _container(au, [
-            ("author", _repeated(au["author"], ["english"])),
-            ("note", F.when(ustrip(au["note"]) != "", ustrip(au["note"]).cast("variant")).when(au["note"].isNotNull(), _vnull())),
-        ])),
-    ])
-    return F.to_json(_object([("journalInfo", journal), ("articleInfo", article)]))

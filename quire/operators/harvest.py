@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quire.functions import pages as P
 from quire.functions.text import percent_encode
+from quire.operators import records as R
 
 GROUP = ["crawl_id", "keyword"]
 PAGE = ["crawl_id", "keyword", "page"]
@@ -88,26 +88,23 @@ def accepted_pages(pages: DataFrame) -> DataFrame:
     return counted.join(limits, [*GROUP, "_block"]).where(F.col("page") <= F.col("_last_ok")).drop("_last_ok", "_block")
 
 
-def parsed_bodies(pages: DataFrame, record=P.RECORD_SCHEMA, carry: tuple[str, ...] = ()) -> DataFrame:
+def parsed_bodies(pages: DataFrame, whole: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Status-200 rows with their body parsed once.
 
     Output ``fetch_id, crawl_id, keyword, page, body, parsed, total, records``
     plus the ``carry`` columns: ``parsed`` tells whether the body is usable
     XML, ``total`` the hit total (NULL unless an integer) and ``records``
-    the record elements (NULL unless parsed).  The parse sits in a
-    generator, so filters and projections above it reuse its one result.
+    the article id and, if ``whole``, the document of each record (NULL unless
+    parsed).
     """
     keep = ["fetch_id", "crawl_id", "keyword", "page", *carry, "body"]
-    ok = pages.where(F.col("status") == 200).select(*keep)
-    parsed = ok.select("*", F.inline(F.array(F.struct(P.parse_page(F.col("body"), record).alias("_p")))))
-    usable = P.is_usable_xml(F.col("body"), F.col("_p"))
-    out = parsed.select(
-        *keep,
-        usable.alias("parsed"),
-        F.when(usable, P.integer_text(F.col("_p.outputData.result.total"))).alias("total"),
-        F.when(usable, F.coalesce(F.col("_p.outputData.record"), F.array().cast(T.ArrayType(record)))).alias("records"),
+    parsed = pages.where(F.col("status") == 200).select(*keep, P.parse_page(F.col("body"), whole).alias("_p"))
+    usable = F.col("_p.usable")
+    return parsed.select(
+        *keep, usable.alias("parsed"),
+        F.when(usable, P.integer_text(F.col("_p.total"))).alias("total"),
+        F.when(usable, F.col("_p.records")).alias("records"),
     )
-    return out
 
 
 def page_records(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -122,13 +119,13 @@ def record_id(crawl: Column, keyword: Column, page: Column, position: Column) ->
     return F.concat_ws("/", crawl.cast("string"), keyword, page.cast("string"), position.cast("string"))
 
 
-def accepted_records(pages: DataFrame, record=P.RECORD_SCHEMA) -> DataFrame:
+def accepted_records(pages: DataFrame, whole: bool = True) -> DataFrame:
     """Records found on accepted pages, with their ``record_id``.
 
     Each body is parsed where it is read and goes no further; its records are
     joined to the accepted pages by ``fetch_id``, a unique key.
     """
-    parsed = parsed_bodies(pages, record, carry=("fetched_at",)).where("parsed").select(
+    parsed = parsed_bodies(pages, whole, carry=("fetched_at",)).where("parsed").select(
         "fetch_id", "crawl_id", "keyword", "page", "fetched_at", "parsed", "records"
     )
     kept = parsed.join(accepted_pages(pages).select("fetch_id"), "fetch_id", "left_semi")
@@ -140,12 +137,11 @@ def accepted_records(pages: DataFrame, record=P.RECORD_SCHEMA) -> DataFrame:
 
 
 def harvested_records(pages: DataFrame) -> DataFrame:
-    """The typed records of accepted pages (the harvest's output)."""
-    recs = accepted_records(pages)
-    return recs.select(
-        "record_id", "crawl_id", "keyword", "page", "position", "fetch_id", "page_fetched_at",
-        *P.record_columns(F.col("rec")), F.col("rec"),
+    """The typed records of accepted pages (the harvest's output), each with its document."""
+    recs = accepted_records(pages).select(
+        "record_id", "crawl_id", "keyword", "page", "position", "fetch_id", "page_fetched_at", F.col("rec.doc").alias("doc")
     )
+    return R.record_columns(recs)
 
 
 def page_one_totals(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -157,7 +153,7 @@ def page_one_totals(pages: DataFrame, parsed: DataFrame | None = None) -> DataFr
     counted_one = counted_fetches(pages.where(F.col("page") == 1)).select("fetch_id")
     if parsed is None:
         bodies = pages.where((F.col("page") == 1) & (F.col("status") == 200))
-        parsed = parsed_bodies(bodies, record=P.RECORD_ID_SCHEMA)
+        parsed = parsed_bodies(bodies)
     totals = parsed.where(F.col("page") == 1).select("fetch_id", "crawl_id", "keyword", "total")
     return totals.join(counted_one, "fetch_id").where(F.col("total").isNotNull()).select(*GROUP, "total")
 
@@ -184,7 +180,7 @@ def page_plan(pages: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 
 def parse_responses(pages: DataFrame) -> DataFrame:
     """Per status-200 row: parse flag, total, record count and the corrupt body."""
-    parsed = parsed_bodies(pages, record=P.RECORD_ID_SCHEMA)
+    parsed = parsed_bodies(pages)
     return parsed.select(
         "fetch_id", "parsed", "total",
         F.when(F.col("parsed"), F.size("records")).alias("record_count"),
@@ -194,13 +190,13 @@ def parse_responses(pages: DataFrame) -> DataFrame:
 
 def explode_records(pages: DataFrame) -> DataFrame:
     """One row per record element of every usable status-200 body, repeats included."""
-    recs = page_records(parsed_bodies(pages, record=P.RECORD_ID_SCHEMA))
-    return recs.select("fetch_id", "position", F.col("rec.articleInfo.@article-id").alias("article_id"))
+    recs = page_records(parsed_bodies(pages))
+    return recs.select("fetch_id", "position", F.col("rec.article_id").alias("article_id"))
 
 
 def corrupt_pages(pages: DataFrame) -> DataFrame:
     """Status-200 rows whose body cannot be used, with the reason and the raw body."""
-    parsed = parsed_bodies(pages, record=P.RECORD_ID_SCHEMA)
+    parsed = parsed_bodies(pages)
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
         .when(~F.col("parsed"), F.lit("malformed"))
@@ -220,7 +216,7 @@ def coverage(pages: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("fetched_pages"),
         F.count(F.when(F.col("_counted").isNull(), 1)).cast("int").alias("failed_pages"),
     )
-    parsed = parsed_bodies(pages, record=P.RECORD_ID_SCHEMA)
+    parsed = parsed_bodies(pages)
     counts = parsed.select("fetch_id", F.when(F.col("parsed"), F.size("records")).otherwise(0).alias("_n"))
     acc = accepted_pages(pages).join(counts, "fetch_id", "left").groupBy(*GROUP).agg(
         F.count(F.lit(1)).cast("int").alias("accepted_pages"),

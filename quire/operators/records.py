@@ -74,6 +74,12 @@ def document_fields(parsed: DataFrame, only_valid: bool = True) -> DataFrame:
     return out.withColumn("_parsed", F.col("_v").isNotNull()).drop("_v", "_ji", "_ai")
 
 
+def record_columns(recs: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """Add the article fields, ``titles``, ``abstracts`` and ``authors`` of each record's document."""
+    found = document_fields(parse_documents(recs, doc_col), only_valid=False)
+    return found.select(*recs.columns, *ARTICLE_FIELDS, "titles", "abstracts", "authors")
+
+
 def one_per_doc(df: DataFrame, key: str = "doc_id") -> DataFrame:
     """Keep one row per ``key``; the store's repeated rows are exact copies.
 

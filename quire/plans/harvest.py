@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quire.functions import pages as P
 from quire.operators import extract as X
 from quire.operators import harvest as H
+from quire.operators import records as R
 from quire.operators import upsert as U
 from quire.session import spread, work_dir, write_parts
 from quire.sources.store import append_documents, scan_documents
@@ -80,38 +80,32 @@ def write_harvest(pages: DataFrame, out: str, store: str, store_format: str = "p
     accepted_ids = H.accepted_pages(pages).select("fetch_id", F.lit(True).alias("_accepted"))
     flags = counted_ids.join(accepted_ids, "fetch_id", "left")
     ok = F.col("status") == 200
-    none = F.array().cast(T.ArrayType(P.RECORD_SCHEMA))
-    parsed = pages.select(
-        "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error", "body",
-        F.inline(F.array(F.struct(F.when(ok, P.parse_page(F.col("body"))).alias("_p")))),
-    )
-    usable = ok & P.is_usable_xml(F.col("body"), F.col("_p"))
+    facts = ["fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error"]
+    parsed = pages.select(*facts, "body", P.parse_page(F.when(ok, F.col("body"))).alias("_p"))
+    usable = F.col("_p.usable")
     compact = parsed.select(
-        "fetch_id", "crawl_id", "keyword", "page", "status", "fetched_at", "error",
-        F.when(ok, usable).alias("parsed"),
-        F.when(usable, P.integer_text(F.col("_p.outputData.result.total"))).alias("total"),
-        F.when(usable, F.coalesce(F.col("_p.outputData.record"), none)).alias("_records"),
-        F.when(ok & ~usable, F.col("body")).alias("corrupt_record"),
+        *facts, F.when(ok, usable).alias("parsed"), F.when(usable, P.integer_text(F.col("_p.total"))).alias("total"),
+        F.when(usable, F.col("_p.records.doc")).alias("_docs"), F.when(ok & ~usable, F.col("body")).alias("corrupt_record"),
     )
+    none = F.array().cast("array<string>")
     staged = compact.join(flags, "fetch_id", "left").select(
-        *compact.drop("_records").columns,
+        *compact.drop("_docs").columns,
         F.coalesce("_counted", F.lit(False)).alias("counted"), F.coalesce("_accepted", F.lit(False)).alias("accepted"),
-        F.size("_records").alias("record_count"),
+        F.size("_docs").alias("record_count"),
         # position 0 stands for the page itself, 1.. for its records
         F.posexplode(F.concat(
-            F.array(F.lit(None).cast(P.RECORD_SCHEMA)), F.when(F.col("_accepted"), F.coalesce("_records", none)).otherwise(none),
-        )).alias("_pos", "rec"),
+            F.array(F.lit(None).cast("string")), F.when(F.col("_accepted"), F.coalesce("_docs", none)).otherwise(none),
+        )).alias("_pos", "doc"),
     )
     is_page = F.col("_pos") == 0
     position = (F.col("_pos") - 1).cast("int")
-    rows = staged.select(
+    rows = R.record_columns(staged).select(
         F.when(is_page, F.lit("page")).otherwise(F.lit("record")).alias("kind"),
         *[F.when(is_page, F.col(c)).alias(c) for c in ("status", "error", "counted", "accepted", "parsed", "total", "record_count", "corrupt_record")],
         "fetch_id", "crawl_id", "keyword", "page", "fetched_at",
         F.when(~is_page, H.record_id(F.col("crawl_id"), F.col("keyword"), F.col("page"), position)).alias("record_id"),
         F.when(~is_page, position).alias("position"),
-        *[F.when(~is_page, c).alias(name) for name, c in P.record_fields(F.col("rec")).items()],
-        F.when(~is_page, P.record_document(F.col("rec"))).alias("doc"),
+        *[F.when(~is_page, F.col(c)).alias(c) for c in (*R.ARTICLE_FIELDS, "titles", "abstracts", "authors")], "doc",
     )
     write_parts(rows, out, "kind", ("page", "record"), mode)
     status_path, records_path = f"{out}/kind=page", f"{out}/kind=record"
@@ -206,7 +200,7 @@ def append_documents_query(spark: SparkSession, root: str) -> DataFrame:
     """Harvested records appended to an empty store, read back with author counts."""
     base = work_dir(spark, "append_documents")
     recs = H.harvested_records(_pages(spark, root)).select(
-        F.col("record_id").alias("id"), P.record_document(F.col("rec")).alias("doc")
+        F.col("record_id").alias("id"), "doc"
     )
     append_documents(recs, f"{base}/store", "parquet")
     back = scan_documents(spark, f"{base}/store", "parquet")
@@ -246,7 +240,7 @@ def store_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_candidates(pages: DataFrame) -> DataFrame:
     """Harvested records with the counted fetch of their page, for a keyed merge."""
-    recs = H.accepted_records(pages, record=P.RECORD_ID_SCHEMA)
+    recs = H.accepted_records(pages, whole=False)
     return recs.select(*U.KEY, "record_id", "crawl_id", "fetch_id", F.col("page_fetched_at").alias("fetched_at"))
 
 
@@ -264,7 +258,7 @@ def page_status(spark: SparkSession, root: str) -> DataFrame:
     were unusable, and which fetch each page was counted from.
     """
     pages = _pages(spark, root)
-    parsed = H.parsed_bodies(pages, record=P.RECORD_ID_SCHEMA).select(
+    parsed = H.parsed_bodies(pages).select(
         "fetch_id", "parsed", "total", F.when(F.col("parsed"), F.size("records")).alias("record_count")
     )
     counted = H.counted_fetches(pages).select("fetch_id", F.lit(True).alias("_counted"))
@@ -293,8 +287,8 @@ def keyword_yield(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("fetches"),
         F.avg(F.when(F.coalesce(F.col("status"), F.lit(0)) == 200, 0.0).otherwise(1.0)).alias("failed_share"),
     )
-    recs = H.accepted_records(pages, record=P.RECORD_ID_SCHEMA).select(
-        "keyword", F.col("rec.articleInfo.@article-id").alias("article_id")
+    recs = H.accepted_records(pages, whole=False).select(
+        "keyword", F.col("rec.article_id").alias("article_id")
     )
     found = recs.groupBy("keyword").agg(
         F.count(F.lit(1)).alias("records"),

@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quire.functions import pages as P
 from quire.operators import harvest as H
+from quire.operators import records as R
 from quire.session import move, path_exists, spread
 
 
@@ -64,10 +64,8 @@ def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store:
     spark = batch.sparkSession
     batch = spread(batch).persist()
     try:
-        parsed = H.parsed_bodies(batch).where("parsed").select(
-            "fetch_id", F.posexplode("records").alias("position", "rec")
-        )
-        typed = parsed.select("fetch_id", "position", *P.record_columns(F.col("rec")), P.record_document(F.col("rec")).alias("doc"))
+        parsed = H.parsed_bodies(batch, whole=True).where("parsed").select("fetch_id", F.posexplode("records.doc").alias("position", "doc"))
+        typed = R.record_columns(parsed)
         write_batch(typed, f"{state}/parsed", batch_id)
         write_batch(H.page_log(batch), f"{state}/log", batch_id)
     finally:

@@ -211,11 +211,10 @@ def test_tag_case_matters(spark):
 
 def test_stored_documents_extract_like_pages(spark, root):
     """Records stored as documents read back through the JSON path give the same fields."""
-    from quire.functions import pages as P
     from quire.operators import records as R
 
     recs = Q.harvested(spark, root)
-    docs = recs.select(F.col("record_id").alias("doc_id"), F.lit("k").alias("keyword"), P.record_document(F.col("rec")).alias("doc"))
+    docs = recs.select(F.col("record_id").alias("doc_id"), F.lit("k").alias("keyword"), "doc")
     cols = ["journal_name", "publisher_name", "pub_year", "article_categories", "titles", "abstracts", "authors"]
     via_json = spark_rows(R.records(docs).select(F.col("doc_id").alias("record_id"), *cols))
     via_xml = spark_rows(recs.select("record_id", *cols))

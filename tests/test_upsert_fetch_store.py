@@ -130,11 +130,10 @@ def test_resume_crawl_appends_only_missing_pages(spark):
 
 
 def test_json_lines_store_feeds_extraction(spark, sf001):
-    from quire.functions import pages as P
     from quire.operators import records as R
 
     recs = Q.harvested(spark, sf001)
-    docs = recs.select(F.col("record_id").alias("id"), P.record_document(F.col("rec")).alias("doc"))
+    docs = recs.select(F.col("record_id").alias("id"), "doc")
     path = os.path.join(tempfile.mkdtemp(prefix="store-"), "s")
     append_documents(docs, path, "json")
     back = scan_documents(spark, path, "json").select(F.col("id").alias("doc_id"), F.lit("k").alias("keyword"), "doc")
