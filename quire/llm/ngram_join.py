@@ -74,12 +74,12 @@ def _spare(needed):
     Neither this number nor what is never posted shrinks as sets grow, so a similar
     pair still meets on a column: together they are less than the larger set needs.
     """
-    return needed // 4
+    return needed * 3 // 4
 
 
 def _left_out(percent: int) -> Column:
     """The spare columns of a set, from its size."""
-    return F.floor(F.ceil(F.col("size") * percent / 100) / 4)
+    return F.floor(F.ceil(F.col("size") * percent / 100) * 3 / 4)
 
 
 def _node(found: np.ndarray) -> np.int64:

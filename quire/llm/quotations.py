@@ -23,7 +23,7 @@ def _hash(passage: Column) -> Column:
 
 def _cut(text: Column) -> Column:
     """The passages of a text in order, each as (level, passage, hash, size)."""
-    marks = r"^((?:\s?>)*)\s?(.*)$"
+    marks = r"^((?:\s?>)*+)\s?(.*)$"
     parsed = F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda line: F.struct(
         F.char_length(F.regexp_replace(F.regexp_extract(line, marks, 1), r"\s", "")).alias("level"),
         F.regexp_extract(line, marks, 2).alias("line"),
@@ -33,7 +33,7 @@ def _cut(text: Column) -> Column:
         F.concat(p["level"].cast("string"), F.lit("\u0001"), p["line"])
     ))
     runs = F.regexp_extract_all(
-        F.array_join(tagged, "\n"), F.lit("(?:^|\n)((\\d+)\u0001[^\n]*(?:\n\\2\u0001[^\n]*)*)"), F.lit(1)
+        F.array_join(tagged, "\n"), F.lit("(?:^|\n)((\\d+)\u0001[^\n]*(?:\n\\2\u0001[^\n]*)*+)"), F.lit(1)
     )
     split = F.transform(runs, lambda run: F.struct(
         F.substring_index(run, "\u0001", 1).cast("int").alias("level"),
