@@ -132,13 +132,18 @@ class Components:
 def fit_pca(df: DataFrame, k: int = 3, features: str = "features") -> tuple[Components, object]:
     """Fit ``k`` principal components (sample covariance, mean-centred)."""
     model = PCA(k=k, inputCol=features, outputCol="_pca").fit(df.select(features))
+    return signed_components(model), model
+
+
+def signed_components(model) -> Components:
+    """The directions of a fitted or loaded PCA model; it gives the same signs whenever it is asked."""
     pc = model.pc.toArray()
     signs = []
     for j in range(pc.shape[1]):
         idx = int(np.argmax(np.abs(pc[:, j])))
         signs.append(1.0 if pc[idx, j] >= 0 else -1.0)
     loadings = pc * np.array(signs)[None, :]
-    return Components(loadings, model.explainedVariance.toArray(), signs), model
+    return Components(loadings, model.explainedVariance.toArray(), signs)
 
 
 def project(df: DataFrame, comps: Components, model, out: str = "pca_features") -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import PCAModel, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,13 +59,15 @@ def cluster_rows(
     k: int = 4,
     seed: int = 1,
     with_silhouette: bool = False,
+    model: str | None = None,
 ) -> ClusterRun:
     """Embed, reduce and cluster ``rows``; write labelled rows, assignments and centres.
 
     ``<out>/labelled`` holds every input row (repeats included) with its
     ``pca_features`` and ``prediction``; ``<out>/assignments`` one row per
     key; ``<out>/centers`` the mean and size of each cluster over all rows.
-    ``out`` must not hold a previous run: nothing existing is replaced.
+    ``out`` must not hold a previous run: nothing existing is replaced.  With
+    ``model``, the fitted chain is saved there for :func:`label_rows`.
     """
     spark = rows.sparkSession
     tokens = FT.tokenize(spread(rows.select(*key, *FIELDS))).persist()
@@ -84,12 +87,38 @@ def cluster_rows(
     assignments = labelled.dropDuplicates(key)
     assignments.write.parquet(f"{out}/assignments")
     C.cluster_means(labelled, "pca_features", dims=components).write.parquet(f"{out}/centers")
+    if model:
+        for field, words in models.items():
+            words.save(f"{model}/words/{field}")
+        pca_model.save(f"{model}/pca")
+        spark.read.parquet(f"{out}/centers").write.parquet(f"{model}/centers")
     sil = None
     if with_silhouette:
         sil = C.silhouette(spark.read.parquet(f"{out}/assignments"), "pca_features", "prediction")
     return ClusterRun(f"{out}/labelled", f"{out}/assignments", f"{out}/centers", FT.components_frame(spark, comps), sil)
 
 
+def label_rows(rows: DataFrame, key: list[str], model: str) -> DataFrame:
+    """Label author rows with a chain that :func:`cluster_rows` saved, without training again.
+
+    Returns ``key``, ``pca_features``, ``distances`` (to the saved centres, in the
+    order of their clusters) and ``prediction``, the place of the smallest distance
+    and the first of equal ones.  Every row is labelled on its own.  A token that
+    the model does not know adds nothing to its field's mean but counts in it.
+    """
+    spark = rows.sparkSession
+    words = {field: Word2VecModel.load(f"{model}/words/{field}") for field in FIELDS}
+    pca_model = PCAModel.load(f"{model}/pca")
+    centers = [row["center"] for row in spark.read.parquet(f"{model}/centers").orderBy("cluster").collect()]  # a row a cluster
+    embedded = FT.assemble(FT.embed(FT.tokenize(rows.select(*key, *FIELDS)), words), [FT.emb_col(f) for f in FIELDS])
+    projected = FT.project(embedded.select(*key, "features"), FT.signed_components(pca_model), pca_model)
+    distance = lambda center: F.sqrt(F.aggregate(
+        F.zip_with("pca_features", F.array(*map(F.lit, center)), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, b: a + b
+    ))
+    found = projected.select(*key, "pca_features", F.array(*map(distance, centers)).alias("distances"))
+    return found.withColumn("prediction", (F.array_position("distances", F.array_min("distances")) - 1).cast("int"))
+
+
 def _run(spark: SparkSession, root: str, **kw) -> ClusterRun:
     return cluster_rows(extracted_rows(spark, root), ["row_id"], work_dir(spark, "author_clusters"), **kw)
 
@@ -177,6 +206,16 @@ def author_clusters(spark: SparkSession, root: str) -> DataFrame:
     return _clustered_authors(spark, root)[1].select("doc_id", "author_pos", "pca_features", "prediction")
 
 
+def label_new_authors(spark: SparkSession, root: str, since: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Train the author clustering on documents stored before ``since``, save it, and label the authors of later ones."""
+    base, key = work_dir(spark, "author_model"), ["doc_id", "author_pos"]
+    docs, start = read_table(spark, root, documents.DOCS), F.lit(since).cast("timestamp")
+    documents.write_author_table(docs.where(F.col("stored_at") < start), f"{base}/known")
+    documents.write_author_table(docs.where(F.col("stored_at") >= start), f"{base}/new")
+    cluster_rows(spark.read.parquet(f"{base}/known"), key, f"{base}/run", model=f"{base}/model")
+    return label_rows(spark.read.parquet(f"{base}/new"), key, f"{base}/model")
+
+
 def author_cluster_scatter(spark: SparkSession, root: str) -> DataFrame:
     """The table behind a plot of the author clusters: every row's first two components, and the centres."""
     cluster = F.col("prediction").cast("int").alias("cluster")

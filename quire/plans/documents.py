@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quire.operators import extract as X
 from quire.operators import records as R
 from quire.session import spread, work_dir, write_parts
+from quire.sources.store import copy_documents
 from quire.sources.tables import read_table
 
 DOCS = "article_docs"
@@ -227,3 +228,8 @@ def quarantine_documents(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "records_table")
     write_records_table(store_rows(spark, root), out)
     return read_quarantine(spark, out)
+
+
+def copied_documents(spark: SparkSession, root: str, fmt: str = "orc") -> DataFrame:
+    """The document table copied into a store of another format and read back."""
+    return copy_documents(read_table(spark, root, DOCS), work_dir(spark, "copied_documents"), fmt)

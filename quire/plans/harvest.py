@@ -19,6 +19,7 @@ from quire.operators import extract as X
 from quire.operators import harvest as H
 from quire.operators import records as R
 from quire.operators import upsert as U
+from quire.operators.changes import crawl_changes as compare_crawls
 from quire.session import spread, work_dir, write_parts
 from quire.sources.store import append_documents, scan_documents
 from quire.sources.tables import read_table
@@ -210,6 +211,19 @@ def append_documents_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def whole_records(spark: SparkSession, root: str) -> DataFrame:
+    """Harvested records stored whole and read back: a row for each of their elements and attributes, at any depth."""
+    base = work_dir(spark, "whole_records")
+    append_documents(H.accepted_records(_pages(spark, root)).select("record_id", "rec.doc"), f"{base}/store", id_col="record_id")
+    found = scan_documents(spark, f"{base}/store").select("id", P.record_elements(F.col("doc")).alias("elements"))
+    return found.select(F.col("id").alias("record_id"), F.inline("elements"))
+
+
+def crawl_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which articles are new, gone or changed in each crawl of a keyword, against the crawl before."""
+    return compare_crawls(_pages(spark, root), work_dir(spark, "crawl_changes"))
+
+
 def keyword_requests(spark: SparkSession, root: str, base: str = DEFAULT_BASE, key: str = DEFAULT_KEY) -> DataFrame:
     """One page-1 search URL per search term, blank and repeated terms included."""
     terms = read_table(spark, root, TERMS)
