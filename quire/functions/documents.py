@@ -77,19 +77,30 @@ def object_text(v: Column) -> Column:
     return F.coalesce(_as_string(v, '$["#text"]'), F.lit(""))
 
 
-def scalar_field(v: Column) -> Column:
-    """A journal or article field value as text, with the store's defaults.
+def _number_text(v: Column, doc: Column, key: str) -> Column:
+    """A number as the document writes it, such as ``1.50``, which the parsed value no longer tells from ``1.5``.
+
+    It is the first number under ``key`` in the text that has the value.
+    """
+    written = F.regexp_extract_all(doc, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: F.to_json(F.try_parse_json(x)) == F.to_json(v))
+    return F.coalesce(F.get(same, F.lit(0)), F.to_json(v))
+
+
+def scalar_field(parent: Column, key: str, doc: Column) -> Column:
+    """The journal or article field ``key`` as text, with the store's defaults; ``doc`` is the document's text.
 
     Absent -> ``''``; JSON null -> NULL; a string unchanged; an object -> its
     ``#text`` or ``''``; any other value -> its JSON text.
     """
+    v = get(parent, f'$["{key}"]')
     k = kind(v)
     return (
         F.when(v.isNull(), F.lit(""))
         .when(F.is_variant_null(v), _null_string())
         .when(k == "STRING", _as_string(v))
         .when(k == "OBJECT", object_text(v))
-        .otherwise(F.to_json(v))
+        .otherwise(_number_text(v, doc, key))
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import documents as D
 from quire.functions.text import ustrip
+from quire.session import settings
 
 #: The four article fields, in output order.
 ARTICLE_FIELDS = ["journal_name", "publisher_name", "pub_year", "article_categories"]
@@ -31,14 +32,14 @@ def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
 
     The parse sits in a generator so that later filters and projections
     refer to its single output instead of being rewritten into extra parses.
+    Objects may repeat a key, whatever the session says.
     """
-    parsed = docs.select(
-        "*", F.inline(F.array(F.struct(D.parse(F.col(doc_col)).alias("_v"))))
-    )
+    with settings(docs.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        parsed = docs.select("*", F.inline(F.array(F.struct(D.parse(F.col(doc_col)).alias("_v")))))
     return parsed.withColumn("valid", D.is_object_text(F.col(doc_col), F.col("_v")))
 
 
-def document_fields(parsed: DataFrame, only_valid: bool = True) -> DataFrame:
+def document_fields(parsed: DataFrame, only_valid: bool = True, doc_col: str = "doc") -> DataFrame:
     """Project every record column from parsed documents.
 
     Output keeps the input columns except ``_v`` and adds the four article
@@ -53,15 +54,15 @@ def document_fields(parsed: DataFrame, only_valid: bool = True) -> DataFrame:
         D.get(F.col("_v"), "$.journalInfo").alias("_ji"),
         D.get(F.col("_v"), "$.articleInfo").alias("_ai"),
     )
-    ji, ai = F.col("_ji"), F.col("_ai")
+    ji, ai, doc = F.col("_ji"), F.col("_ai"), F.col(doc_col)
     titles = D.get(ai, _TITLE_PATH)
     abstracts = D.get(ai, _ABSTRACT_PATH)
     out = base.select(
         "*",
-        D.scalar_field(D.get(ji, '$["journal-name"]')).alias("journal_name"),
-        D.scalar_field(D.get(ji, '$["publisher-name"]')).alias("publisher_name"),
-        D.scalar_field(D.get(ji, '$["pub-year"]')).alias("pub_year"),
-        D.scalar_field(D.get(ai, '$["article-categories"]')).alias("article_categories"),
+        D.scalar_field(ji, "journal-name", doc).alias("journal_name"),
+        D.scalar_field(ji, "publisher-name", doc).alias("publisher_name"),
+        D.scalar_field(ji, "pub-year", doc).alias("pub_year"),
+        D.scalar_field(ai, "article-categories", doc).alias("article_categories"),
         D.author_list(D.get(ai, '$["author-group"]')).alias("authors"),
         D.lang_items(titles).alias("titles"),
         D.lang_items(abstracts).alias("abstracts"),
@@ -76,7 +77,7 @@ def document_fields(parsed: DataFrame, only_valid: bool = True) -> DataFrame:
 
 def record_columns(recs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Add the article fields, ``titles``, ``abstracts`` and ``authors`` of each record's document."""
-    found = document_fields(parse_documents(recs, doc_col), only_valid=False)
+    found = document_fields(parse_documents(recs, doc_col), only_valid=False, doc_col=doc_col)
     return found.select(*recs.columns, *ARTICLE_FIELDS, "titles", "abstracts", "authors")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import extract as X
 from quire.operators import records as R
-from quire.session import spread, work_dir, write_parts
+from quire.session import work_dir, write_parts
 from quire.sources.store import copy_documents
 from quire.sources.tables import read_table
 
@@ -23,7 +23,7 @@ DOCS = "article_docs"
 
 def store_rows(spark: SparkSession, root: str) -> DataFrame:
     """The document store rows a job reads: id, keyword and document text."""
-    return spread(read_table(spark, root, DOCS).select("doc_id", "keyword", "doc"))
+    return read_table(spark, root, DOCS).select("doc_id", "keyword", "doc")
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

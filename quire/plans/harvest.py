@@ -20,7 +20,7 @@ from quire.operators import harvest as H
 from quire.operators import records as R
 from quire.operators import upsert as U
 from quire.operators.changes import crawl_changes as compare_crawls
-from quire.session import spread, work_dir, write_parts
+from quire.session import work_dir, write_parts
 from quire.sources.store import append_documents, scan_documents
 from quire.sources.tables import read_table
 
@@ -39,8 +39,7 @@ REPLAY_COLUMNS = [
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    """The page log, spread over the cluster when it is stored in few files."""
-    return spread(read_table(spark, root, PAGES))
+    return read_table(spark, root, PAGES)
 
 
 @dataclass

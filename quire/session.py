@@ -10,23 +10,40 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: Streaming state on local disk rather than on the JVM heap.
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 #: Settings that suit the jobs: adaptive execution re-plans joins with the
 #: measured size of each side (broadcasting only what is actually small) and
 #: splits skewed shuffle partitions; timestamps are read as UTC; streaming
 #: de-duplication keeps its (unbounded, watermark-free) key state in RocksDB
-#: on local disk rather than on the JVM heap; stored objects may repeat a key.
+#: on local disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
+} | ROCKSDB
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Set session options for what is planned or started inside, and put the caller's own back."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -75,11 +92,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def spread(df, minimum: int | None = None):
-    """Repartition ``df`` only when it has fewer partitions than the cluster can run.
+    """Repartition narrow rows when they have fewer partitions than the cluster can run.
 
-    A small input stored as one file is read as one partition, which would
-    put CPU-heavy work (parsing, covariance) in a single task.  Large inputs
-    already have many splits and pass through untouched, without a shuffle.
+    A small table stored as one file is read as one partition, which would put
+    the model fits that pass over it again and again in a single task.  Tables
+    with response bodies or documents are never spread.
     """
     target = minimum or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

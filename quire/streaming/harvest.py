@@ -1,37 +1,34 @@
 """Continuous harvest over a growing page log.
 
-Pages arrive in ``fetch_id`` order, but a page's counted fetch may come
-after higher pages (a retry), so a record can only be emitted once every
-lower page of its crawl and keyword is known to have succeeded.  Acceptance
-only ever grows as rows arrive, so the output is append-only.
-
-Each micro-batch (``foreachBatch``):
-
-1. parses the batch's status-200 bodies once and keeps their records in
-   ``<state>/parsed`` and the batch's page metadata in ``<state>/log``;
-2. recomputes acceptance from the metadata log for the crawls and keywords
-   the batch touched;
-3. emits the records of newly accepted pages to the sink and notes those
-   pages in ``<state>/emitted``.
-
-Every write goes to its own ``batch_id=<n>`` folder.  A batch re-run after
-a failure skips folders its earlier attempt already completed (their
-content is deterministic) and writes the rest, so output is exactly once
-and no committed file is ever replaced or removed.  No watermark is used:
-late rows are never dropped.
+Pages may arrive in any order.  A page's records may only appear once every lower
+page of its crawl and keyword is known to have succeeded, and a page's first
+successful fetch decides which records it has, also if it arrives after another.
+
+Bodies are parsed as they arrive.  For each crawl and keyword, keyed state holds
+the last page that has appeared, the fetch that each page was taken from and the
+records of pages that still wait; so a micro-batch costs what it brings and
+releases, however long the stream has run.  No row is ever dropped as late.
+
+Released pages are appended to the sink, a document store with one folder for
+each micro-batch; a repeated micro-batch finds its folder complete and leaves it.
+When a page's fetch changes, its new records are appended too, and readers take
+those of the smallest fetch id.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
+from quire.functions import pages as P
 from quire.operators import harvest as H
 from quire.operators import records as R
-from quire.session import move, path_exists, spread
+from quire.session import ROCKSDB, move, path_exists, settings
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -48,75 +45,63 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     move(df.sparkSession, attempt, target)
 
 
-def _before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """State written by earlier batches (empty before the first)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    written = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    return written.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-_EMITTED_SCHEMA = "fetch_id bigint"
-
-
-def process_batch(batch: DataFrame, batch_id: int, state: str, sink: str, store: str | None = None) -> None:
-    """One micro-batch of the continuous harvest (see the module docstring)."""
-    spark = batch.sparkSession
-    batch = spread(batch).persist()
-    try:
-        parsed = H.parsed_bodies(batch, whole=True).where("parsed").select("fetch_id", F.posexplode("records.doc").alias("position", "doc"))
-        typed = R.record_columns(parsed)
-        write_batch(typed, f"{state}/parsed", batch_id)
-        write_batch(H.page_log(batch), f"{state}/log", batch_id)
-    finally:
-        batch.unpersist()
-
-    log = spark.read.parquet(f"{state}/log").where(F.col("batch_id") <= batch_id)
-    touched = log.where(F.col("batch_id") == batch_id).select(*H.GROUP).distinct()
-    relevant = log.drop("batch_id").join(touched, H.GROUP, "left_semi")
-    accepted = H.accepted_pages(relevant).select("fetch_id", "crawl_id", "keyword", "page").persist()
-    emitted = _before(spark, f"{state}/emitted", batch_id, _EMITTED_SCHEMA)
-    write_batch(accepted.join(emitted, "fetch_id", "left_anti").select("fetch_id"), f"{state}/emitted", batch_id)
-
-    fresh = spark.read.parquet(f"{state}/emitted").where(F.col("batch_id") == batch_id).drop("batch_id")
-    fresh = fresh.join(accepted, "fetch_id")
-    parsed_all = spark.read.parquet(f"{state}/parsed")
-    now = parsed_all.where(F.col("batch_id") == batch_id).drop("batch_id")
-    recs = now.join(fresh, "fetch_id")
-    older = fresh.join(now.select("fetch_id").distinct(), "fetch_id", "left_anti")
-    if not older.isEmpty():
-        earlier = parsed_all.where(F.col("batch_id") < batch_id).drop("batch_id")
-        recs = recs.unionByName(earlier.join(older, "fetch_id"))
-    out = recs.select(
-        H.record_id(F.col("crawl_id"), F.col("keyword"), F.col("page"), F.col("position")).alias("record_id"),
-        "crawl_id", "keyword", "page", "position",
-        "journal_name", "publisher_name", "pub_year", "article_categories", "authors", "doc",
+class PageRelease(StatefulProcessor):
+    """Releases the pages of one crawl and keyword in order, each with its records."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "page int")
+        self.pages = handle.getMapState("pages", "page int", "fetch_id long, docs array<string>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        last = self.last.get()[0] if self.last.exists() else 0
+        released = []
+        for batch in rows:
+            for page, fetch, docs in zip(batch["page"], batch["fetch_id"], batch["docs"]):
+                page, fetch, docs = int(page), int(fetch), list(docs)
+                if self.pages.containsKey((page,)) and self.pages.getValue((page,))[0] <= fetch:
+                    continue
+                if page <= last:
+                    released.append((page, fetch, docs))
+                self.pages.updateValue((page,), (fetch, None if page <= last else docs))
+        while self.pages.containsKey((last + 1,)):
+            last += 1
+            fetch, docs = self.pages.getValue((last,))
+            released.append((last, fetch, list(docs)))
+            self.pages.updateValue((last,), (fetch, None))
+        self.last.update((last,))
+        if released:
+            found = pd.DataFrame(released, columns=["page", "fetch_id", "docs"])
+            found.insert(0, "crawl_id", key[0])
+            found.insert(1, "keyword", key[1])
+            yield found
+
+    def close(self) -> None:
+        pass
+
+
+def write_released(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Append the records of released pages; a page without records leaves one row without a position."""
+    records = batch.select(*H.PAGE, "fetch_id", F.posexplode_outer("docs").alias("position", "doc"))
+    write_batch(R.record_columns(records), sink, batch_id)
+
+
+def start_harvest(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run the harvest continuously over a streaming page log, into the document store at ``sink``."""
+    page = P.parse_page(F.col("body"))
+    parsed = stream.where("status = 200 AND page >= 1").select(*H.PAGE, "fetch_id", page.alias("parsed"))
+    docs = F.coalesce(F.col("parsed.records.doc"), F.array().cast("array<string>"))
+    released = parsed.select(*H.PAGE, "fetch_id", docs.alias("docs")).groupBy(*H.GROUP).transformWithStateInPandas(
+        PageRelease(), "crawl_id long, keyword string, page int, fetch_id long, docs array<string>", "Append", "None"
     )
-    write_batch(out, sink, batch_id)
-    if store:
-        written = spark.read.parquet(sink).where(F.col("batch_id") == batch_id)
-        write_batch(written.select(F.col("record_id").alias("id"), "doc"), store, batch_id)
-    accepted.unpersist()
-
-
-def start_harvest(stream: DataFrame, sink: str, state: str, checkpoint: str, store: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Run the harvest continuously over a streaming page log.
-
-    With ``store``, the emitted records are also kept as whole documents
-    (``id``, ``doc``) in a store partitioned by micro-batch.
-    """
-    w = stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, state, sink, store)).option("checkpointLocation", checkpoint)
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
-
-
-OUTPUT_COLUMNS = [
-    "record_id", "crawl_id", "keyword", "page", "position",
-    "journal_name", "publisher_name", "pub_year", "article_categories", "authors",
-]
+    writer = released.writeStream.foreachBatch(lambda df, i: write_released(df, i, sink)).option("checkpointLocation", checkpoint)
+    with settings(stream.sparkSession, ROCKSDB):  # keyed state of this kind needs it
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def read_harvest(spark: SparkSession, sink: str) -> DataFrame:
-    """The records emitted so far (the sink also keeps each record's document)."""
-    return spark.read.parquet(sink).select(*OUTPUT_COLUMNS)
+    """The records that have appeared so far, each page's from its first successful fetch, with their documents."""
+    rows = spark.read.parquet(sink)
+    fetches = rows.groupBy(*H.PAGE).agg(F.min("fetch_id").alias("fetch_id"))
+    return rows.where("position IS NOT NULL").join(fetches, [*H.PAGE, "fetch_id"], "left_semi").select(
+        H.record_id(*map(F.col, H.PAGE), F.col("position")).alias("record_id"), *H.PAGE, "position", *R.ARTICLE_FIELDS, "authors", "doc"
+    )

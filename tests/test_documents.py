@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, duck_rows, spark_rows
 from quire.plans import documents as Q
+from quire.operators import records as R
 from quire.plans import statements as S
 
 TABLES = ["article_docs", "author_records", "search_terms"]
@@ -150,3 +152,16 @@ def test_distinct_documents_brute_force(spark, request, scale):
     want = sorted((min(ids), len(ids), len(kws)) for ids, kws in groups.values())
     got = sorted(tuple(r) for r in Q.distinct_documents(spark, root).collect())
     assert got == want
+
+
+def test_numbers_keep_their_text_and_keys_may_repeat(spark):
+    # Made-up documents: numbers in several spellings, also in another place first, and a repeated key.
+    docs = [
+        '{"journalInfo": {"pub-year": 1.50, "journal-name": 1e3}, "articleInfo": {"article-categories": true}}',
+        '{"x": {"pub-year": 7}, "journalInfo": {"pub-year": 2.0, "journal-name": -0}}',
+        '{"journalInfo": null, "journalInfo": {"pub-year": "1999"}}',
+    ]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, doc string").withColumn("keyword", F.lit("k"))
+    got = {r.doc_id: (r.pub_year, r.journal_name, r.article_categories) for r in R.records(df).collect()}
+    assert got == {0: ("1.50", "1e3", "true"), 1: ("2.0", "-0", ""), 2: ("1999", "", "")}
+    assert [r.valid for r in R.scan_flags(df).collect()] == [True] * 3 and spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"

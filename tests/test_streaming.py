@@ -11,6 +11,7 @@ from compare import spark_rows
 from quire.operators import extract as X
 from quire.operators import harvest as H
 from quire.operators import records as R
+from quire.plans import documents, streams
 from quire.streaming import documents as SD
 from quire.streaming import harvest as SH
 
@@ -65,37 +66,54 @@ def test_document_count_stream(spark, odd):
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
 
 
-def test_harvest_stream_equals_batch_and_replays_once(spark, odd):
+COLUMNS = ["record_id", "crawl_id", "keyword", "page", "position", *R.ARTICLE_FIELDS, "authors"]
+
+
+def test_harvest_stream_in_any_order(spark, odd, tmp_path):
+    """Rows come in a random order, and the stream is stopped and started again half-way."""
     pages = spark.read.parquet(f"{odd}/api_pages.parquet")
-    base = tempfile.mkdtemp(prefix="stream-harvest-")
-    landing = os.path.join(base, "landing")
-    parts = _slices(pages, "fetch_id", 4)
-    for p in parts[:2]:
-        p.coalesce(1).write.mode("append").parquet(landing)
-    stream = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    q = SH.start_harvest(stream, f"{base}/sink", f"{base}/state", f"{base}/ck", trigger={"availableNow": True})
-    q.awaitTermination()
-    # Re-running the last batch (as after a crash before its commit) changes nothing:
-    # one file per batch, so batch 1 read the second slice.
-    last = spark.read.parquet(f"{base}/state/log").agg(F.max("batch_id")).first()[0]
-    assert last == 1
-    SH.process_batch(parts[1], last, f"{base}/state", f"{base}/sink")
-    for p in parts[2:]:
-        p.coalesce(1).write.mode("append").parquet(landing)
-    stream = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    q = SH.start_harvest(stream, f"{base}/sink", f"{base}/state", f"{base}/ck", trigger={"availableNow": True})
-    q.awaitTermination()
-    cols = ["record_id", "crawl_id", "keyword", "page", "position", "journal_name", "publisher_name",
-            "pub_year", "article_categories", "authors"]
-    got = spark_rows(SH.read_harvest(spark, f"{base}/sink").select(*cols))
-    want = spark_rows(H.harvested_records(pages).select(*cols))
-    assert got == want
+    parts = [r.rows for r in pages.select("fetch_id").groupBy(F.pmod(F.xxhash64("fetch_id"), F.lit(4)).alias("part")).agg(F.collect_list("fetch_id").alias("rows")).collect()]
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    for half in (parts[:2], parts[2:]):
+        for part in half:
+            pages.where(F.col("fetch_id").isin(part)).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        SH.start_harvest(stream, sink, str(tmp_path / "checkpoint"), trigger={"availableNow": True}).awaitTermination()
+    want = spark_rows(H.harvested_records(pages).select(*COLUMNS))
+    assert spark_rows(SH.read_harvest(spark, sink).select(*COLUMNS)) == want
+    assert spark_rows(streams.stream_harvest(spark, odd).select(*COLUMNS)) == want
+
+
+def test_a_page_waits_for_lower_ones_and_takes_its_first_fetch(spark, tmp_path):
+    # Made-up log: page 2 before page 1, then an earlier fetch of page 2 with other records, then one without any.
+    body = "<MetaData><outputData>{}</outputData></MetaData>"
+    record = "<record><articleInfo><article-categories>{}</article-categories></articleInfo></record>"
+    batches = [
+        [(9, 2, body.format(record.format("late"))), (8, 4, body.format(record.format("never")))],
+        [(7, 1, body.format(record.format("one")))],
+        [(5, 2, body.format(record.format("a") + record.format("b"))), (6, 2, "broken")],
+        [(3, 2, body.format(""))],
+    ]
+    seen = []
+    for rows in batches:
+        df = spark.createDataFrame([(f, 1, "k", p, 200, b) for f, p, b in rows], "fetch_id long, crawl_id long, keyword string, page int, status int, body string")
+        df.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        stream = spark.readStream.schema(df.schema).parquet(str(tmp_path / "landing"))
+        SH.start_harvest(stream, str(tmp_path / "sink"), str(tmp_path / "checkpoint"), trigger={"availableNow": True}).awaitTermination()
+        seen.append(sorted((r.page, r.article_categories) for r in SH.read_harvest(spark, str(tmp_path / "sink")).collect()))
+    assert seen == [[], [(1, "one"), (2, "late")], [(1, "one"), (2, "a"), (2, "b")], [(1, "one")]]
+
+
+def test_document_streams_over_a_table(spark, odd):
+    for streamed, batch in ((streams.stream_author_rows, documents.author_table), (streams.stream_paper_rows, documents.paper_table)):
+        want = batch(spark, odd)
+        assert spark_rows(streamed(spark, odd).select(want.columns)) == spark_rows(want)
+    assert spark_rows(streams.stream_document_count(spark, odd)) == spark_rows(documents.document_count(spark, odd))
 
 
 def test_an_attempt_that_broke_off_is_not_read(spark, tmp_path):
     path, rows = f"{tmp_path}/sink", spark.range(10).select(F.col("id").alias("fetch_id"))
     rows.write.parquet(f"{path}/_attempts/broken")
-    assert SH._before(spark, path, 1, "fetch_id bigint").count() == 0
     for _ in range(2):
         SH.write_batch(rows, path, 0)
-    assert spark.read.parquet(path).count() == SH._before(spark, path, 1, "fetch_id bigint").count() == 10
+    assert spark.read.parquet(path).count() == 10
