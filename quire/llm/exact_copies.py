@@ -19,7 +19,8 @@ def exact_copies(
 
     Returns one row per input row: ``key``, ``keep_id`` (key of the row that
     stays), ``group_size``, ``kept`` and ``sha256`` of the text, which is null
-    where length or prefix already told the text apart, unless ``hash_all``.
+    where length or prefix already told the text apart, unless ``hash_all`` asks
+    for it; groups are found in the same steps either way.
     A null text counts as empty.  A null key ranks below all others; of rows
     equal in key and text, one stays.
     """
@@ -32,14 +33,14 @@ def exact_copies(
     sizes = sketch.groupBy("size").count().where("count > 1").select("size")
     starts = sketch.join(sizes, "size", "left_semi").groupBy("start").count().where("count > 1").select("start")
 
-    full = F.sha2("body", 256)
-    if not hash_all:
-        rows = marked(rows, start, starts, "alike")
-        full = F.when(F.col("alike"), full)
+    full, alike = F.sha2("body", 256), F.col("alike")
     found = stored(
-        rows.select("id", start.alias("start"), full.alias("sha256"), F.monotonically_increasing_id().alias("row")),
+        marked(rows, start, starts, "alike").select(
+            "id", start.alias("start"), "alike", (full if hash_all else F.when(alike, full)).alias("sha256"),
+            F.monotonically_increasing_id().alias("row"),
+        ),
         "hashes",
-    ).withColumn("content", F.coalesce("sha256", F.col("start").cast("string")))
+    ).withColumn("content", F.when(alike, F.col("sha256")).otherwise(F.col("start").cast("string")))
     groups = found.groupBy("content").agg(
         F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("keep")
     )

@@ -74,12 +74,12 @@ def _spare(needed):
     Neither this number nor what is never posted shrinks as sets grow, so a similar
     pair still meets on a column: together they are less than the larger set needs.
     """
-    return needed * 3 // 4
+    return needed // 2
 
 
 def _left_out(percent: int) -> Column:
     """The spare columns of a set, from its size."""
-    return F.floor(F.ceil(F.col("size") * percent / 100) * 3 / 4)
+    return F.floor(F.ceil(F.col("size") * percent / 100) / 2)
 
 
 def _node(found: np.ndarray) -> np.int64:
@@ -251,7 +251,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     """
     spark = docs.sparkSession
     levels, total = shingle_levels(docs, text, width)
-    blocks = 1 << max(4, (total // 8_000_000).bit_length())
+    blocks = 1 << max(4, (total // 4_000_000).bit_length())
     levels = spark.sparkContext.broadcast(levels)
     profiles = stored(_profiles(docs, key, text, width, percent, levels, blocks), "profiles")
     rows = profiles.where("block IS NULL").select("id", "size", "node")

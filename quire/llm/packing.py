@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quire.llm.tables import documents, stored
 
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Pieces that are packed together; each such lot leaves about one sequence part-filled.
 LOT = 20_000
 
@@ -149,27 +149,32 @@ def pack(pieces: DataFrame, room: Room = Room()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length``.
 
     Pieces are dealt at random into lots of about ``LOT``, which are packed side
-    by side.  Offsets in a sequence are gapless from 0.  Equal pieces are placed
-    like any others.
+    by side; only their lengths move for that.  Offsets in a sequence are gapless
+    from 0.  Equal pieces are placed like any others.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.withColumn("_place", F.monotonically_increasing_id()), "pieces")
     lots = pieces.count() // LOT + 1
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = best_fit(rows["length"].to_numpy(), room)
-        return rows.assign(sequence_id=sequence * lots + key[0], offset=offset).drop(columns="lot")
+        return pd.DataFrame({"_place": rows["_place"], "sequence_id": sequence * lots + key[0], "offset": offset})
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("lot", F.floor(F.rand(0) * lots))
-    return dealt.groupBy("lot").applyInPandas(place, f"{schema}, sequence_id long, offset long")
+    dealt = pieces.select("_place", "length", F.floor(F.rand(0) * lots).alias("lot"))
+    placed = dealt.groupBy("lot").applyInPandas(place, "_place long, sequence_id long, offset long")
+    return pieces.join(placed, "_place").drop("_place")
 
 
-def packed_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Pack ``docs`` into sequences of 4096 tokens, with id 1 after each text."""
+def packed_texts(docs: DataFrame, tokenizer: str | None = None, length: int = 4096, room: Room = Room()) -> DataFrame:
+    """Pack ``docs`` into sequences, with id 1 after each text; texts are cut into pieces of ``length`` tokens.
+
+    Every piece comes with its ``ids``, so a sequence is its pieces in the order of
+    their offsets.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(docs, tokenizer, end_id=1, length=4096))
+    return pack(token_pieces(docs, tokenizer, end_id=1, length=length, keep_ids=True), room)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Pack the documents under ``root``."""
-    return packed_texts(documents(spark, root))
+    """Where the documents under ``root`` lie in packed sequences, without their ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(token_pieces(documents(spark, root), tokenizer, end_id=1, length=4096))

@@ -36,7 +36,7 @@ _SPACED = re.compile(r"(?<![^\s.,!?])(?:[^\W_]|[@$!|+(*])(?:[ .\-_*](?:[^\W_]|[@
 _EDGES = re.compile(r"^[^\w$@|(+<]+|(?:([^\w])\1\1+|[^\w$@|+])+$")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
 #: Readings that a task remembers before it starts anew, and the longest word among them.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
 #: Lengths of the word beginnings that count beside whole words, so that inflected forms are told as one.
 STEMS = (3, 4, 5, 6, 7)
 #: Labelled texts that the classifier is fitted on at most, and words that it weighs.
