@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quire.llm.contamination import contaminated_documents
 from quire.llm.exact_copies import exact_copies
 from quire.llm.ngram_join import similar_groups
-from quire.llm.packing import packed_texts
+from quire.llm.packing import Room, packed_texts
 from quire.llm.tables import stored
 from quire.llm.toxicity import scored_texts
 from quire.session import work_dir
@@ -61,8 +61,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
-    return packed_texts(docs)
+    """Every document's tokens and their place in training sequences.
+
+    Texts are cut into pieces of 2048 tokens.  A sequence of 4096 holds at most 64
+    of them, and no more attention cost than one and a half of the longest.
+    """
+    return packed_texts(docs, length=2048, room=Room(documents=64, attention=6 << 20))
 
 
 STAGES = [
