@@ -7,13 +7,18 @@ A body of a successful response looks like ``<MetaData><inputData/><outputData>
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quire.functions import markup
 from quire.functions.markup import PageReader, elements
 from quire.functions.text import ustrip
 
+# executors get the reader with each task, so the package need not be installed there
+cloudpickle.register_pickle_by_value(markup)
+
 RECORDS = "array<struct<article_id:string,doc:string>>"
 PAGE = f"usable boolean, total string, records {RECORDS}"
 

@@ -17,10 +17,12 @@ those of the smallest fetch id.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -31,6 +33,10 @@ from quire.operators import records as R
 from quire.session import ROCKSDB, move, path_exists, settings
 
 
+# executors get the processor with the query, so the package need not be installed there
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``<path>/batch_id=<n>`` unless already there.
 
