@@ -83,7 +83,7 @@ def _number_text(v: Column, doc: Column, key: str) -> Column:
     It is the first number under ``key`` in the text that has the value.
     """
     written = F.regexp_extract_all(doc, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda x: F.to_json(F.try_parse_json(x)) == F.to_json(v))
+    same = F.filter(written, lambda x: x.try_cast("double") == F.try_variant_get(v, "$", "double"))
     return F.coalesce(F.get(same, F.lit(0)), F.to_json(v))
 
 

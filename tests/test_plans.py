@@ -29,10 +29,12 @@ def test_documents_parsed_once_without_python(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["harvested", "parse_responses", "explode_records"])
-def test_pages_parsed_once_without_python(spark, sf001, name):
+def test_pages_parsed_once_where_they_are_read(spark, sf001, name):
+    """One strict reader step, an Arrow batch at a time, and no body in any shuffle."""
     plan = _plan(getattr(H, name)(spark, sf001))
-    assert len(re.findall(r"from_xml\(|xmltostructs|XmlToStructs", plan, re.I)) == 1
-    assert "Python" not in plan
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.M)) == 1 and "BatchEvalPython" not in plan
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[([^\n]*)", plan, re.M)
+    assert all("body" not in columns for columns in shuffled)
 
 
 def test_page_decisions_do_not_read_bodies(spark, sf001):
