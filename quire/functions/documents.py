@@ -72,6 +72,12 @@ def _as_string(v: Column, path: str = "$") -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def article_id(doc: Column) -> Column:
+    """The article's own id, a non-empty string under ``articleInfo``; NULL without one."""
+    v = get(doc, '$.articleInfo["@article-id"]')
+    return F.when(kind(v) == "STRING", F.nullif(_as_string(v), F.lit("")))
+
+
 def object_text(v: Column) -> Column:
     """``#text`` of an object as a string, ``''`` when it has none."""
     return F.coalesce(_as_string(v, '$["#text"]'), F.lit(""))

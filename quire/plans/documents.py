@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions import documents as D
 from quire.operators import extract as X
 from quire.operators import records as R
 from quire.session import work_dir, write_parts
@@ -223,6 +224,22 @@ def records_table(spark: SparkSession, root: str) -> DataFrame:
     return read_records(spark, out)
 
 
+def distinct_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Record rows of the store with each article once; returns the written table.
+
+    Of documents with the same article id, the one with the smallest ``doc_id``
+    counts; a document without such an id is an article of its own.
+    """
+    base = work_dir(spark, "articles")
+    parsed = R.parse_documents(store_rows(spark, root)).withColumn("article_id", D.article_id(F.col("_v")))
+    R.one_per_doc(R.document_fields(parsed)).drop("keyword", "doc").write.parquet(base)
+    found = spark.read.parquet(base)
+    named = found.where("article_id IS NOT NULL").select("doc_id", "article_id")
+    first = named.groupBy("article_id").agg(F.min("doc_id").alias("first"))
+    later = named.join(first, "article_id").where("doc_id > first").select("doc_id")
+    return found.join(later, "doc_id", "left_anti")
+
+
 def quarantine_documents(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents that are not JSON objects, with the reason; written to its own table."""
     out = work_dir(spark, "records_table")
