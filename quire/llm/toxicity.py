@@ -39,8 +39,8 @@ _REPEATED = re.compile(r"([^\W\d_])\1\1")
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
 #: Lengths of the word beginnings that count beside whole words, so that inflected forms are told as one.
 STEMS = (3, 4, 5, 6, 7)
-#: Labelled texts that the classifier is fitted on at most, and words that it weighs.
-SAMPLE, TERMS = 20_000, 400
+#: Labelled texts that the classifier is fitted on at most.
+SAMPLE = 20_000
 
 
 def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -183,14 +183,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < toxic < n:
         return Model(costs, {}, math.inf if toxic else -math.inf)
-    # the terms whose presence differs most between toxic and other texts
-    share, rate = F.col("toxic") / F.col("n"), toxic / n
-    telling = (
-        rows.select("label", F.explode("words").alias("word")).groupBy("word")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where((F.col("n") > 2) & (F.col("word") != ""))
-        .orderBy(F.desc(F.abs(share - rate) * F.sqrt("n")), "word").limit(TERMS)
-    )
-    vocabulary = [r["word"] for r in telling.select("word").collect()]
+    # every term of more than two labelled texts is weighed; the fit leaves those at 0 that tell nothing
+    found = rows.select(F.explode("words").alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n")).where("n > 2")
+    vocabulary = [r["word"] for r in found.orderBy("word").collect()]
     if not vocabulary:
         return Model(costs, {}, math.log(toxic / (n - toxic)))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").setBinary(True)
