@@ -41,6 +41,8 @@ REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
 STEMS = (3, 4, 5, 6, 7)
 #: Labelled texts that the classifier is fitted on at most.
 SAMPLE = 20_000
+#: Standard errors by which a term's share of toxic texts must differ from that of all texts for it to be weighed.
+TELLING = 2.0
 
 
 def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -183,9 +185,14 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < toxic < n:
         return Model(costs, {}, math.inf if toxic else -math.inf)
-    # every term of more than two labelled texts is weighed; the fit leaves those at 0 that tell nothing
-    found = rows.select(F.explode("words").alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n")).where("n > 2")
-    vocabulary = [r["word"] for r in found.orderBy("word").collect()]
+    # terms whose share of toxic texts is no chance; others would only fill the driver's memory
+    rate = toxic / n
+    found = (
+        rows.select("label", F.explode("words").alias("word")).where("word <> ''").groupBy("word")
+        .agg(F.count("*").alias("n"), F.avg("label").alias("share")).where("n > 2")
+        .where(F.abs(F.col("share") - rate) * F.sqrt("n") >= TELLING * math.sqrt(rate * (1 - rate)))
+    )
+    vocabulary = [r["word"] for r in found.select("word").orderBy("word").collect()]
     if not vocabulary:
         return Model(costs, {}, math.log(toxic / (n - toxic)))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").setBinary(True)
