@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import xml.etree.ElementTree as ET
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import harvest_model as M
 from compare import spark_rows
+from quire.functions import pages as P
 from quire.operators import harvest as H
 from quire.plans import crawl, documents, harvest
 from quire.sources import fetch
@@ -206,3 +209,19 @@ def test_documents_copied_into_any_format_stay_as_they_are(spark, odd, tmp_path,
 
 def test_copied_documents(spark, odd):
     assert spark_rows(documents.copied_documents(spark, odd)) == spark_rows(spark.read.parquet(f"{odd}/article_docs.parquet"))
+
+
+def test_few_pages_are_python_objects_at_a_time():
+    # Made-up pages of 40 kB; a batch of them holds far more than Python may keep at once.
+    record = "<record><articleInfo article-id='a'><note>" + "x" * 4000 + "</note></articleInfo></record>"
+    bodies, kind = pa.array([_page(record * 10)] * 300), P._arrow(P.PAGE)
+    docs = P.read_pages(bodies, True, kind).field("records").flatten().field("doc")
+    assert len(docs) == 3000
+    stored = pa.RecordBatch.from_arrays([pa.array(map(str, range(3000))), docs], ["id", "doc"])
+    tracemalloc.start()
+    try:
+        P.read_pages(bodies, True, kind)
+        assert sum(batch.num_rows for batch in P.element_rows([stored])) == 4 * 3000
+        assert tracemalloc.get_traced_memory()[1] < 4e6
+    finally:
+        tracemalloc.stop()
