@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quire.functions import documents as D
 from quire.operators import harvest as H
 from quire.operators import records as R
+from quire.session import small_batches
 
 #: The columns that the newest version of an article gives.
 VERSION = [*R.ARTICLE_FIELDS, "article_title", "abstract", "authors"]
@@ -72,7 +73,8 @@ def combined(entries: DataFrame) -> DataFrame:
 
 def merge(entries: DataFrame, catalogue: str) -> None:
     """Add ``entries`` to the catalogue at ``catalogue``, which is made if absent.  Repeating a merge changes nothing."""
-    combined(entries).write.mode("append").parquet(catalogue)
+    with small_batches(entries.sparkSession):
+        combined(entries).write.mode("append").parquet(catalogue)
 
 
 def compact(spark: SparkSession, catalogue: str, out: str) -> None:
