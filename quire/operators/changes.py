@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators import harvest as H
+from quire.session import small_batches
 
 GROUP = H.GROUP
 
@@ -47,9 +48,10 @@ def crawl_changes(pages: DataFrame, work: str) -> DataFrame:
     """
     accepted = H.accepted_pages(pages)
     digests = F.transform("records", lambda r: F.struct(r["article_id"].alias("article_id"), F.sha2(r["doc"], 256).alias("content")))
-    H.parsed_bodies(pages, whole=True).select("fetch_id", *H.PAGE, "parsed", digests.alias("records")).write.parquet(work)
+    with small_batches(pages.sparkSession):
+        H.parsed_bodies(pages, whole=True).select("fetch_id", *H.PAGE, "parsed", "total", digests.alias("records")).write.parquet(work)
     parsed = pages.sparkSession.read.parquet(work)
-    steps = crawl_steps(H.coverage(pages), accepted, parsed.where("NOT parsed").select("fetch_id"))
+    steps = crawl_steps(H.coverage(pages, parsed=parsed), accepted, parsed.where("NOT parsed").select("fetch_id"))
     records = parsed.join(accepted.select("fetch_id"), "fetch_id", "left_semi").select(*H.PAGE, F.posexplode("records").alias("position", "record"))
     articles = records.where("record.article_id IS NOT NULL").groupBy(*GROUP, F.col("record.article_id").alias("article_id")).agg(
         F.min_by("record.content", F.struct("page", "position")).alias("content")
