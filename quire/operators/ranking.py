@@ -41,10 +41,11 @@ def shared_group_rank(members: DataFrame, member: str, group: str, follow: float
     scores = _written(linked.select("m", "links", F.lit(base / (1 - follow)).alias("score"), F.lit(0.0).alias("before")), "scores")
     weight, off = 1.0, total > alone
     while off:
-        passed = shared.join(scores.select("m", (F.col("score") / F.col("links")).alias("part")), "m")
+        # merged, because a broadcast in every round would pass all scores through the driver
+        passed = shared.join(scores.select("m", (F.col("score") / F.col("links")).alias("part")).hint("merge"), "m")
         sums = passed.groupBy("g").agg(F.sum("part").alias("sum"))
-        gained = passed.join(sums, "g").groupBy("m").agg((F.lit(base) + follow * F.sum(F.col("sum") - F.col("part"))).alias("next"))
-        step = _written(scores.join(gained, "m"), "scores")
+        gained = passed.join(sums.hint("merge"), "g").groupBy("m").agg((F.lit(base) + follow * F.sum(F.col("sum") - F.col("part"))).alias("next"))
+        step = _written(scores.join(gained.hint("merge"), "m"), "scores")
         # a round shrinks any error at least by ``follow``, so its change bounds what is left
         off = step.agg(F.sum(F.abs(F.col("next") - F.col("score")))).first()[0] > tolerance * (1 - follow)
         mixed = F.col("next") if not off else weight * (F.col("next") - F.col("before")) + F.col("before")
