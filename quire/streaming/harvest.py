@@ -20,6 +20,7 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,12 +31,15 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from quire.functions import pages as P
 from quire.operators import harvest as H
 from quire.operators import records as R
-from quire.session import ROCKSDB, move, path_exists, settings
+from quire.session import ROCKSDB, move, path_exists, settings, small_batches
 
 
 # executors get the processor with the query, so the package need not be installed there
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Released pages that leave the processor together.
+PAGES_AT_ONCE = 8
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``<path>/batch_id=<n>`` unless already there.
@@ -59,27 +63,28 @@ class PageRelease(StatefulProcessor):
         self.pages = handle.getMapState("pages", "page int", "fetch_id long, docs array<string>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        for some in batched(self._released(rows), PAGES_AT_ONCE):
+            found = pd.DataFrame(some, columns=["page", "fetch_id", "docs"])
+            found.insert(0, "crawl_id", key[0])
+            found.insert(1, "keyword", key[1])
+            yield found
+
+    def _released(self, rows: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, list[str]]]:
         last = self.last.get()[0] if self.last.exists() else 0
-        released = []
         for batch in rows:
             for page, fetch, docs in zip(batch["page"], batch["fetch_id"], batch["docs"]):
                 page, fetch, docs = int(page), int(fetch), list(docs)
                 if self.pages.containsKey((page,)) and self.pages.getValue((page,))[0] <= fetch:
                     continue
-                if page <= last:
-                    released.append((page, fetch, docs))
                 self.pages.updateValue((page,), (fetch, None if page <= last else docs))
+                if page <= last:
+                    yield page, fetch, docs
         while self.pages.containsKey((last + 1,)):
             last += 1
             fetch, docs = self.pages.getValue((last,))
-            released.append((last, fetch, list(docs)))
             self.pages.updateValue((last,), (fetch, None))
+            yield last, fetch, list(docs)
         self.last.update((last,))
-        if released:
-            found = pd.DataFrame(released, columns=["page", "fetch_id", "docs"])
-            found.insert(0, "crawl_id", key[0])
-            found.insert(1, "keyword", key[1])
-            yield found
 
     def close(self) -> None:
         pass
@@ -100,7 +105,7 @@ def start_harvest(stream: DataFrame, sink: str, checkpoint: str, trigger: dict |
         PageRelease(), "crawl_id long, keyword string, page int, fetch_id long, docs array<string>", "Append", "None"
     )
     writer = released.writeStream.foreachBatch(lambda df, i: write_released(df, i, sink)).option("checkpointLocation", checkpoint)
-    with settings(stream.sparkSession, ROCKSDB):  # keyed state of this kind needs it
+    with settings(stream.sparkSession, ROCKSDB), small_batches(stream.sparkSession):  # keyed state of this kind needs RocksDB
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 
