@@ -9,8 +9,10 @@ or where its needs best match what is left.
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -22,8 +24,13 @@ from pyspark.sql import functions as F
 
 from quire.llm.tables import documents, stored
 
-#: Words whose ids a task remembers before it starts anew.
+#: Words whose ids a task remembers before it begins to forget those not used since; it holds twice as many at most.
 REMEMBERED_WORDS = 200_000
+#: Small letters of the Latin, Greek, Cyrillic and Armenian scripts; none of them combines with the one before.
+LETTERS = "".join(c for c in map(chr, range(0x600)) if c.isalpha() and c.islower())
+#: Marks that no token joins to letters before them, as it may an apostrophe.
+MARKS = string.punctuation.replace("'", "")
+_LETTERS_ONLY = re.compile(f"[{LETTERS}]+").fullmatch
 #: Pieces that are packed together; each such lot leaves about one sequence part-filled.
 LOT = 20_000
 
@@ -39,6 +46,22 @@ class Room:
     rule: str = "residual"  # or "product"
 
 
+class _Found(dict):
+    """What ``find`` returns for each key; of many keys, those used lately are remembered."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find, self.before = find, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if (value := self.before.get(key)) is None:
+            value = self.find(key)
+        if len(self) >= REMEMBERED_WORDS:
+            self.before = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordEncoder:
     """Token ids of texts by a tokenizer that never joins words, remembering each word's ids."""
 
@@ -46,34 +69,39 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.words, self.parts = Tokenizer.from_str(definition), {}, {}
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words, self.parts = {}, {}
-        split = {}
-        for word in words:
-            # letters and the marks after them are separate tokens; a final sigma depends on its neighbours
-            lower = word if "Σ" in word else word.lower()
-            core = lower.rstrip(".,!")
-            split[word] = (core, lower[len(core):]) if core.isalpha() else (lower, "")
-        new = list({x for pair in split.values() for x in pair} - self.parts.keys())
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = array("I", found.ids).tobytes()
-        for word, (core, marks) in split.items():
-            self.words[word] = self.parts[core] + self.parts[marks]
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model, self.spelling = self.tokenizer.model, self._spelling()
+        self.words, self.parts = _Found(self._word), _Found(self._part)
+
+    def _spelling(self) -> dict[int, str]:
+        """How the model sees each small letter, if the tokenizer's other steps do nothing but spell them; else nothing."""
+        steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.content.isalpha())
+        if added or None in steps or steps[0].normalize_str(LETTERS) != LETTERS:
+            return {}
+        spelled = {ord(c): "".join(piece for piece, _ in steps[1].pre_tokenize_str(c)) for c in LETTERS}
+        whole = [piece for piece, _ in steps[1].pre_tokenize_str(LETTERS)]
+        return spelled if whole == [LETTERS.translate(spelled)] else {}
+
+    def _part(self, part: str) -> bytes:
+        if self.spelling and _LETTERS_ONLY(part):
+            ids = [token.id for token in self.model.tokenize(part.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        # letters and the marks after them are separate tokens; a final sigma depends on its neighbours
+        lower = word if "Σ" in word else word.lower()
+        core = lower.rstrip(MARKS)
+        if len(core) < len(lower) and core.isalpha():
+            return self.parts[core] + self.parts[lower[len(core):]]
+        return self.parts[lower]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        for at in range(0, len(texts), 256):
-            split = [text.replace("\n", " ").split(" ") for text in texts[at : at + 256]]
-            needed = set().union(*split)
-            if not self.words.keys() >= needed:
-                self._learn(needed - self.words.keys())
-                if not self.words.keys() >= needed:
-                    self._learn(needed - self.words.keys())
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words))
+        for text in texts:
+            yield b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def token_pieces(
