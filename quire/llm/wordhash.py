@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes hashed at once; a longer single text is hashed on its own.
-CHUNK_BYTES = 4 << 20
+#: Text bytes hashed at once, with some 50 bytes of memory for each; a longer single text is hashed on its own.
+CHUNK_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)  # odd, 3 modulo 8
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from quire.llm.ngram_join import near_duplicate_groups, similar_groups
+from quire.llm.wordhash import hashed_words
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -82,3 +86,13 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, node string, size int")
     assert result(similar_groups(df)) == brute_force(rows)
     assert similar_groups(df.limit(0)).count() == 0
+
+
+def test_a_large_batch_is_hashed_in_little_memory():
+    texts = pa.array(["word " * 20_000] * 60)
+    tracemalloc.start()
+    try:
+        assert sum(len(words) for _, words, _ in hashed_words(texts)) == 1_200_000
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
