@@ -12,7 +12,7 @@ from quire.llm.ngram_join import similar_groups
 from quire.llm.packing import Room, packed_texts
 from quire.llm.tables import stored
 from quire.llm.toxicity import scored_texts
-from quire.session import work_dir
+from quire.session import small_batches, work_dir
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -83,6 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -217,9 +217,10 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                 found = set()
                 for word in decoder.words(text.as_py() or ""):
                     if (own := telling.get(word)) is None:
-                        own = telling[word] = terms(word) & weight.keys()
+                        # most words have none, and an empty tuple takes no memory of its own
+                        own = telling[word] = tuple(terms(word) & weight.keys())
                     if own:
-                        found |= own
+                        found.update(own)
                 if len(telling) > REMEMBERED_WORDS:
                     telling.clear()
                 total = min(max(model.intercept + sum(weight[w] for w in sorted(found)), -500.0), 500.0)

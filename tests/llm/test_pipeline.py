@@ -38,3 +38,15 @@ def test_run_packs_every_text_that_is_left(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
     assert set(pieces["doc_id"]) == {2, 3, 6} and all(len(x) == 4 * n for x, n in zip(pieces["ids"], pieces["length"]))
     assert pieces["length"].max() == 2048 and all(pieces.groupby("sequence_id")["length"].sum() <= 4096)
+
+
+def test_stages_get_texts_in_small_batches(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def look(spark, docs, root):
+        seen.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+        return docs
+
+    spark.createDataFrame([(1, "text")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("look", look)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1 and seen == ["4m"]
