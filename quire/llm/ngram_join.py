@@ -12,8 +12,9 @@ pairs of them unless it is most of what they say.
 
 Equal sets are one node of the graph, however many documents hold them.  Large
 groups of near copies are joined through their most central member first;
-afterwards only pairs from different components are multiplied, so the work
-does not grow with the square of a group.
+afterwards only pairs from different components are multiplied, and only on
+columns after which both sets have enough left to be similar.  So neither a
+group nor the texts that just miss it make pairs of all their members.
 """
 
 from __future__ import annotations
@@ -182,7 +183,7 @@ def _bound(percent: int) -> Column:
 
 
 def _possible(percent: int) -> Column:
-    """Whether two sets could reach the similarity if they had all the columns in common that either shares with any set."""
+    """Whether two sets could reach the similarity if they had all their counted columns in common."""
     most = F.least("a_size", "b_size", F.least("a_columns", "b_columns") + _rest(percent))
     return most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
 
@@ -241,6 +242,41 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, width: int, percent
     return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long"), "links")
 
 
+def _meetings(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes from different components that could be similar, from the first columns that they share.
+
+    Columns are put in one order for all nodes, rarest first.  On the first column
+    that a similar pair shares, both still have as many columns left as they must
+    share.  So a text that is not quite similar to a large group meets the group's
+    members on its few rarest columns only, not on all that they have in common.
+    """
+    mixed = (
+        placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+        .groupBy("shingle").agg(
+            F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("nodes")
+        )
+        .where("parts > 1").select("shingle", F.col("main.component").alias("main"), "nodes")
+    )
+    # how many columns a node has from this one on; those of a single component join nothing and do not count
+    onwards = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("nodes"), F.desc("shingle")))
+    mixed = stored(placed.join(mixed, "shingle").withColumn("columns", onwards).drop("share", "nodes"), "mixed")
+    left = mixed.where("component <> main").select(
+        "shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("columns").alias("a_columns"),
+        F.col("component").alias("a_component"),
+    )
+    right = mixed.select(
+        "shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("columns").alias("b_columns"),
+        F.col("component").alias("b_component"),
+        (F.col("component") == F.col("main")).alias("b_main"),
+    )
+    return (
+        left.join(right, "shingle")
+        .where((F.col("a_component") != F.col("b_component")) & (F.col("b_main") | (F.col("a") < F.col("b"))))
+        .where(_possible(percent))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    )
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -285,29 +321,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     placed = stored(
         shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed"
     )
-    main = (
-        placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-        .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1").select("shingle", F.col("main.component").alias("main"))
-    )
-    mixed = placed.join(main, "shingle")
-    left = mixed.where("component <> main").select(
-        "shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("columns").alias("a_columns"),
-        F.col("component").alias("a_component"),
-    )
-    right = mixed.select(
-        "shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("columns").alias("b_columns"),
-        F.col("component").alias("b_component"),
-        (F.col("component") == F.col("main")).alias("b_main"),
-    )
-    pairs = (
-        left.join(right, "shingle")
-        .where((F.col("a_component") != F.col("b_component")) & (F.col("b_main") | (F.col("a") < F.col("b"))))
-        .where(_possible(percent))
-        .groupBy(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
-        .agg(F.count("*").alias("overlap"), F.max("a_size").alias("a_size"), F.min("b_size").alias("b_size"))
-        .where(_bound(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
-    )
+    pairs = _meetings(placed, percent).distinct()
     groups = connected_components(links.union(_confirmed(pairs, docs, text, width, percent)))
 
     found = rows.join(groups, "node", "left").withColumn(

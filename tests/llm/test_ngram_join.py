@@ -8,6 +8,7 @@ import tracemalloc
 
 import pyarrow as pa
 
+from quire.llm import ngram_join
 from quire.llm.ngram_join import near_duplicate_groups, similar_groups
 from quire.llm.wordhash import hashed_words
 
@@ -65,6 +66,23 @@ def test_variants_of_one_text_and_a_shared_passage(spark):
     assert got == brute_force(rows)
 
 
+def test_texts_that_just_miss_a_large_group_do_not_meet_all_of_it(spark, monkeypatch):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    base, rows, met = [word() for _ in range(150)], [], []
+    for i in range(240):  # made-up near copies; every third one has too many changes to be similar to the others
+        changed = list(base)
+        for at in rng.sample(range(150), 1 if i % 3 else 4):
+            changed[at] = word()
+        rows.append((i, " ".join(changed)))
+    found = ngram_join._meetings
+    monkeypatch.setattr(ngram_join, "_meetings", lambda *args: met.append(found(*args)) or met[0])
+    want = brute_force(rows)
+    assert result(similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))) == want
+    assert 40 < len({component for _, component in want.values()})
+    assert met[0].count() < 10 * len(rows)
+
+
 def test_added_text_that_ranks_before_the_old(spark):
     rng = random.Random(7)
     word = lambda size: "".join(rng.choices("abcdefghij", k=size))
